@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the function instead of importing it on the
 # workers, so executors need no copy of the package.
@@ -44,20 +45,21 @@ def _reject_constant(name: str) -> None:
 
 
 def refusal_reason(text: str | None) -> str | None:
-    """'bad_json' unless ``text`` is one standard JSON value; else 'duplicate_key'
-    when some object repeats a key; else 'bad_json' for a valid text the engine
-    still cannot represent (a number outside its range, say)."""
+    """'bad_json' unless ``text`` is one standard JSON object; else
+    'duplicate_key' when some object in it repeats a key; else 'bad_json' for a
+    valid text the engine still cannot represent (a number outside its range)."""
     if text is None:
         return None
     dup = _Duplicate()
     try:
-        json.loads(text, object_pairs_hook=dup.pairs, parse_constant=_reject_constant)
+        value = json.loads(text, object_pairs_hook=dup.pairs, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return BAD_JSON
-    return DUPLICATE_KEY if dup.seen else BAD_JSON
+    # A value that is not an object is bad JSON for an envelope, repeated keys or not.
+    return DUPLICATE_KEY if dup.seen and isinstance(value, dict) else BAD_JSON
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _refusal_reason_udf(texts: pd.Series) -> pd.Series:
     return texts.map(refusal_reason, na_action="ignore")
 

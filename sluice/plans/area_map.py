@@ -149,3 +149,60 @@ def area_membership_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recoded.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "snapshot_id", "area_code").agg(
         F.sum("n").cast("long").alias("items"))
 
+
+
+# Reference SQL (DuckDB dialect) stating what the area-map queries return, used
+# by the tests as an independent check.  ``tokens`` splits member lists the way
+# the lookup does; ``idx`` is the per-version country-to-area index.
+_TOKENS_SQL = r"""
+WITH lists AS (
+  SELECT snapshot_id, area_code, CASE
+      WHEN members IS NULL THEN []::VARCHAR[]
+      WHEN members = '' THEN ['']
+      WHEN regexp_replace(members, ',+$', '') = '' THEN []::VARCHAR[]
+      ELSE string_split(regexp_replace(members, ',+$', ''), ',') END AS toks
+  FROM area_snapshots),
+positions AS (SELECT snapshot_id, area_code, toks, unnest(range(len(toks))) AS pos FROM lists),
+tokens AS (SELECT snapshot_id, area_code, CAST(pos AS INTEGER) AS token_index, toks[pos + 1] AS token FROM positions),
+idx AS (SELECT snapshot_id, token AS code, min(area_code) AS area_code, CAST(count(DISTINCT area_code) AS INTEGER)
+               AS n_areas
+        FROM tokens GROUP BY snapshot_id, token),
+pairs AS (SELECT snapshot_id, lag(snapshot_id) OVER (ORDER BY snapshot_id) AS prev_snapshot_id
+          FROM (SELECT DISTINCT snapshot_id FROM area_snapshots)),
+paired AS (
+  SELECT coalesce(n.snapshot_id, o.snapshot_id) AS snapshot_id,
+         coalesce(n.prev_snapshot_id, o.prev_snapshot_id) AS prev_snapshot_id,
+         coalesce(n.code, o.code) AS code, o.area_code AS old_area, n.area_code AS new_area
+  FROM (SELECT p.snapshot_id, p.prev_snapshot_id, i.code, i.area_code FROM pairs p JOIN idx i USING (snapshot_id)
+        WHERE p.prev_snapshot_id IS NOT NULL) n
+  FULL JOIN (SELECT p.snapshot_id, p.prev_snapshot_id, i.code, i.area_code FROM pairs p
+             JOIN idx i ON i.snapshot_id = p.prev_snapshot_id) o
+    ON n.snapshot_id = o.snapshot_id AND n.code = o.code)
+"""
+
+SNAPSHOT_LOAD_SQL = """
+SELECT snapshot_id, area_code, members FROM area_snapshots
+WHERE snapshot_id = (SELECT max(snapshot_id) FROM area_snapshots)"""
+
+SPLIT_MEMBERS_SQL = _TOKENS_SQL + "SELECT snapshot_id, area_code, token_index, token FROM tokens"
+
+COUNTRY_AREA_INDEX_SQL = _TOKENS_SQL + "SELECT snapshot_id, code, area_code, n_areas FROM idx"
+
+SNAPSHOT_VERSIONS_SUMMARY_SQL = _TOKENS_SQL + """
+SELECT v.snapshot_id, v.taken_at, v.areas, v.null_lists, coalesce(t.tokens, 0) AS tokens,
+       coalesce(c.codes, 0) AS codes, coalesce(c.overlapping_codes, 0) AS overlapping_codes
+FROM (SELECT snapshot_id, min(taken_at) AS taken_at, count(*) AS areas,
+             count(*) FILTER (WHERE members IS NULL) AS null_lists
+      FROM area_snapshots GROUP BY snapshot_id) v
+LEFT JOIN (SELECT snapshot_id, count(*) AS tokens FROM tokens GROUP BY snapshot_id) t USING (snapshot_id)
+LEFT JOIN (SELECT snapshot_id, count(*) AS codes, count(*) FILTER (WHERE n_areas > 1) AS overlapping_codes
+           FROM idx GROUP BY snapshot_id) c USING (snapshot_id)"""
+
+SNAPSHOT_OVERLAPS_SQL = _TOKENS_SQL + """
+SELECT snapshot_id, token AS code, list_sort(list(DISTINCT area_code)) AS claimants, min(area_code) AS chosen
+FROM tokens GROUP BY snapshot_id, token HAVING count(DISTINCT area_code) > 1"""
+
+SNAPSHOT_DIFF_SQL = _TOKENS_SQL + """
+SELECT snapshot_id, prev_snapshot_id, code, old_area, new_area,
+       CASE WHEN old_area IS NULL THEN 'added' WHEN new_area IS NULL THEN 'removed' ELSE 'moved' END AS change
+FROM paired WHERE old_area IS DISTINCT FROM new_area"""

@@ -106,3 +106,89 @@ def score_missing_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing = F.filter(F.array(*[F.when(F.col(subj) == 0, F.lit(subj)) for subj in CORE_SUBJECTS]),
                        lambda x: x.isNotNull())
     return have.select("class_id", "name", F.explode(missing).alias("subject"))
+
+
+# Reference SQL (DuckDB dialect) stating what the score queries return, used by
+# the tests as an independent check.  Lines are cleaned and tokenized, then
+# classified, in the common table ``scored``.
+_SCORED_SQL = r"""
+WITH tokenized AS (
+  SELECT file_name, line_no, value,
+         regexp_extract_all(regexp_replace(regexp_replace(value, '^' || chr(65279), ''), chr(13) || '$', ''),
+                            '[^ \t]+') AS t
+  FROM score_lines),
+scored AS (
+  SELECT *, CASE
+      WHEN len(t) = 0 THEN 'blank'
+      WHEN t = ['class', 'name', 'age', 'gender', 'subject', 'score'] THEN 'header'
+      WHEN len(t) = 6 AND regexp_full_match(t[1], '[0-9]+') AND regexp_full_match(t[3], '[0-9]+')
+           AND regexp_full_match(t[6], '[0-9]+') THEN 'loaded'
+      ELSE 'rejected' END AS kind
+  FROM tokenized),
+loaded AS (
+  SELECT file_name, line_no, TRY_CAST(t[1] AS INTEGER) AS class_id, t[2] AS name, TRY_CAST(t[3] AS INTEGER) AS age,
+         t[4] AS gender, t[5] AS subject, TRY_CAST(t[6] AS INTEGER) AS score
+  FROM scored WHERE kind = 'loaded'),
+pivot AS (
+  SELECT class_id, name, min(age) AS age, min(gender) AS gender,
+         max(score) FILTER (WHERE subject = 'chinese') AS chinese,
+         max(score) FILTER (WHERE subject = 'math') AS math,
+         max(score) FILTER (WHERE subject = 'english') AS english,
+         count(*) FILTER (WHERE subject = 'chinese') AS n_chinese,
+         count(*) FILTER (WHERE subject = 'math') AS n_math,
+         count(*) FILTER (WHERE subject = 'english') AS n_english
+  FROM loaded GROUP BY class_id, name)
+"""
+
+SCORE_TABLE_LOAD_SQL = _SCORED_SQL + "SELECT * FROM loaded"
+
+SCORE_LINE_REJECTS_SQL = _SCORED_SQL + """
+SELECT file_name, line_no, value,
+       CASE WHEN len(t) <> 6 THEN 'token_count' ELSE 'not_integer' END AS reason
+FROM scored WHERE kind = 'rejected'"""
+
+SCORE_LOAD_AUDIT_SQL = _SCORED_SQL + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'header') AS headers,
+       count(*) FILTER (WHERE kind = 'blank') AS blanks, count(*) FILTER (WHERE kind = 'loaded') AS loaded,
+       count(*) FILTER (WHERE kind = 'rejected') AS rejected
+FROM scored GROUP BY file_name"""
+
+SCORE_PIVOT_SQL = _SCORED_SQL + "SELECT class_id, name, age, gender, chinese, math, english FROM pivot"
+
+SCORE_TOTALS_BY_CLASS_SQL = _SCORED_SQL + """
+SELECT class_id, count(*) AS rows, count(DISTINCT name) AS students, sum(score) AS total,
+       sum(score) / count(*) AS average, min(score) AS min_score, max(score) AS max_score
+FROM loaded GROUP BY class_id"""
+
+SCORE_TOTALS_BY_SUBJECT_SQL = _SCORED_SQL + """
+SELECT subject, count(*) AS rows, count(DISTINCT (class_id, name)) AS students, sum(score) AS total,
+       sum(score) / count(*) AS average
+FROM loaded GROUP BY subject"""
+
+SCORE_RANK_IN_CLASS_SQL = _SCORED_SQL + """
+SELECT class_id, name, total, subjects,
+       CAST(rank() OVER (PARTITION BY class_id ORDER BY total DESC) AS INTEGER) AS rank
+FROM (SELECT class_id, name,
+             CAST(coalesce(chinese, 0) + coalesce(math, 0) + coalesce(english, 0) AS INTEGER) AS total,
+             CAST((chinese IS NOT NULL)::INT + (math IS NOT NULL)::INT + (english IS NOT NULL)::INT AS INTEGER)
+               AS subjects
+      FROM pivot)"""
+
+SCORE_GENDER_SUBJECT_AVG_SQL = _SCORED_SQL + """
+SELECT gender, subject, count(*) AS rows, avg(score) AS average, stddev_pop(score) AS stddev
+FROM loaded GROUP BY gender, subject"""
+
+SCORE_CONFLICTS_SQL = _SCORED_SQL + """
+SELECT class_id, name, subject, count(*) AS rows, count(DISTINCT score) AS distinct_scores,
+       count(DISTINCT score) > 1 AS conflict, min(score) AS min_score, max(score) AS max_score
+FROM loaded GROUP BY class_id, name, subject HAVING count(*) > 1"""
+
+SCORE_SUBJECT_PERCENTILES_SQL = _SCORED_SQL + """
+SELECT class_id, subject, count(*) AS rows, quantile_cont(score, 0.25) AS p25, quantile_cont(score, 0.5) AS p50,
+       quantile_cont(score, 0.75) AS p75
+FROM loaded GROUP BY class_id, subject"""
+
+SCORE_MISSING_SUBJECTS_SQL = _SCORED_SQL + """
+SELECT class_id, name, 'chinese' AS subject FROM pivot WHERE n_chinese = 0
+UNION ALL SELECT class_id, name, 'math' FROM pivot WHERE n_math = 0
+UNION ALL SELECT class_id, name, 'english' FROM pivot WHERE n_english = 0"""
