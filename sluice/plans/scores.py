@@ -129,7 +129,7 @@ loaded AS (
   SELECT file_name, line_no, TRY_CAST(t[1] AS INTEGER) AS class_id, t[2] AS name, TRY_CAST(t[3] AS INTEGER) AS age,
          t[4] AS gender, t[5] AS subject, TRY_CAST(t[6] AS INTEGER) AS score
   FROM scored WHERE kind = 'loaded'),
-pivot AS (
+students AS (
   SELECT class_id, name, min(age) AS age, min(gender) AS gender,
          max(score) FILTER (WHERE subject = 'chinese') AS chinese,
          max(score) FILTER (WHERE subject = 'math') AS math,
@@ -153,7 +153,7 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'header') AS
        count(*) FILTER (WHERE kind = 'rejected') AS rejected
 FROM scored GROUP BY file_name"""
 
-SCORE_PIVOT_SQL = _SCORED_SQL + "SELECT class_id, name, age, gender, chinese, math, english FROM pivot"
+SCORE_PIVOT_SQL = _SCORED_SQL + "SELECT class_id, name, age, gender, chinese, math, english FROM students"
 
 SCORE_TOTALS_BY_CLASS_SQL = _SCORED_SQL + """
 SELECT class_id, count(*) AS rows, count(DISTINCT name) AS students, sum(score) AS total,
@@ -172,7 +172,7 @@ FROM (SELECT class_id, name,
              CAST(coalesce(chinese, 0) + coalesce(math, 0) + coalesce(english, 0) AS INTEGER) AS total,
              CAST((chinese IS NOT NULL)::INT + (math IS NOT NULL)::INT + (english IS NOT NULL)::INT AS INTEGER)
                AS subjects
-      FROM pivot)"""
+      FROM students)"""
 
 SCORE_GENDER_SUBJECT_AVG_SQL = _SCORED_SQL + """
 SELECT gender, subject, count(*) AS rows, avg(score) AS average, stddev_pop(score) AS stddev
@@ -189,6 +189,6 @@ SELECT class_id, subject, count(*) AS rows, quantile_cont(score, 0.25) AS p25, q
 FROM loaded GROUP BY class_id, subject"""
 
 SCORE_MISSING_SUBJECTS_SQL = _SCORED_SQL + """
-SELECT class_id, name, 'chinese' AS subject FROM pivot WHERE n_chinese = 0
-UNION ALL SELECT class_id, name, 'math' FROM pivot WHERE n_math = 0
-UNION ALL SELECT class_id, name, 'english' FROM pivot WHERE n_english = 0"""
+SELECT class_id, name, 'chinese' AS subject FROM students WHERE n_chinese = 0
+UNION ALL SELECT class_id, name, 'math' FROM students WHERE n_math = 0
+UNION ALL SELECT class_id, name, 'english' FROM students WHERE n_english = 0"""
