@@ -30,6 +30,7 @@ STATUSES = ["null_value", "bad_utf8", "bad_json", "duplicate_key", "no_data",
 
 # Columns added by parse_envelopes.
 TEXT, PARSED, ENVELOPE, ITEMS, VALID = "_text", "_parsed", "envelope", "items", "is_valid"
+_ARRAY, _OBJECTS = "_data_array", "_data_objects"
 
 
 def parse_envelopes(df: DataFrame, value: str = "value", binary: bool = True) -> DataFrame:
@@ -39,21 +40,22 @@ def parse_envelopes(df: DataFrame, value: str = "value", binary: bool = True) ->
     ``value`` holds the message as bytes (``binary=True``) or text.
     """
     text = raw_text(value) if binary else F.col(value)
+    # One projection per step, each reading the previous step's column, so every
+    # cast of the parsed value is computed once per row.
     staged = df.withColumn(TEXT, text).withColumn(PARSED, parse_single_value(F.col(TEXT)))
-    env = as_record(PARSED)
-    items_v = as_items(env["data"])
-    objs = F.transform(items_v, lambda x: as_record(x))
+    staged = staged.withColumn(ENVELOPE, as_record(PARSED))
+    staged = staged.withColumn(_ARRAY, as_items(F.col(ENVELOPE)["data"]))
+    staged = staged.withColumn(_OBJECTS, F.transform(_ARRAY, lambda x: as_record(x)))
     valid = (
         F.col(value).isNotNull()
         & F.coalesce(F.is_valid_utf8(F.col(TEXT)), F.lit(False))
-        & env.isNotNull()
-        & F.coalesce(F.map_contains_key(env, "data"), F.lit(False))
-        & items_v.isNotNull()
-        & F.forall(objs, lambda o: o.isNotNull())
-    )
-    return staged.withColumn(ENVELOPE, env).withColumn(VALID, F.coalesce(valid, F.lit(False))).withColumn(
-        ITEMS, F.when(F.col(VALID), objs)
+        & F.col(ENVELOPE).isNotNull()
+        & F.coalesce(F.map_contains_key(ENVELOPE, "data"), F.lit(False))
+        & F.col(_ARRAY).isNotNull()
+        & F.forall(_OBJECTS, lambda o: o.isNotNull())
     )
+    staged = staged.withColumn(VALID, F.coalesce(valid, F.lit(False)))
+    return staged.withColumn(ITEMS, F.when(F.col(VALID), F.col(_OBJECTS))).drop(_OBJECTS)
 
 
 def status_column(value: str = "value") -> Column:
@@ -65,14 +67,13 @@ def status_column(value: str = "value") -> Column:
     utf8 = F.is_valid_utf8(F.col(TEXT))
     refused = F.col(value).isNotNull() & utf8 & F.col(PARSED).isNull()
     env = F.col(ENVELOPE)
-    items_v = as_items(env["data"])
     return (
         F.when(F.col(value).isNull(), "null_value")
         .when(~utf8, "bad_utf8")
         .when(refused, refusal_reason_col(F.when(refused, F.col(TEXT))))
         .when(env.isNull(), "bad_json")
         .when(~F.map_contains_key(env, "data"), "no_data")
-        .when(items_v.isNull(), "data_not_array")
+        .when(F.col(_ARRAY).isNull(), "data_not_array")
         .when(~F.col(VALID), "bad_item")
         .otherwise(OK)
     )

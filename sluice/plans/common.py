@@ -11,7 +11,7 @@ from sluice.operators.recode import recode
 from sluice.operators.typed import typed_columns
 from sluice.operators.validate import classify_messages, parse_envelopes
 from sluice.sources.area_map import latest_version
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_table, spread
 
 TOPIC = "topic_messages"
 AREA_MAP = "area_snapshots"
@@ -21,18 +21,23 @@ def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TOPIC)
 
 
+def spread_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records spread over the cores for parsing (see ``spread``)."""
+    return spread(topic(spark, tables_dir))
+
+
 def area_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, AREA_MAP)
 
 
 def parsed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records with ``envelope``, ``items`` and ``is_valid``."""
-    return parse_envelopes(topic(spark, tables_dir))
+    return parse_envelopes(spread_topic(spark, tables_dir))
 
 
 def classified_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic records with the parse and a ``status``."""
-    return classify_messages(topic(spark, tables_dir))
+    return classify_messages(spread_topic(spark, tables_dir))
 
 
 def latest_index(spark: SparkSession, tables_dir: str) -> DataFrame:

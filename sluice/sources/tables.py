@@ -18,6 +18,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    Parsing JSON is CPU-bound, and a small input stored as one or two Parquet row
+    groups would otherwise be parsed by one or two tasks.  Large inputs already
+    have many partitions and are returned as they are, without a shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def stream_parquet(reader: DataStreamReader, path: str) -> DataFrame:
     """Open a Parquet path as a file stream.
 
