@@ -10,7 +10,7 @@ from sluice.operators.landed import judge_lines, parse_lines
 from sluice.operators.recode import output_message, recode
 from sluice.operators.validate import keep_where
 from sluice.plans import common
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_table, spread
 
 ENVELOPE_FILES = "envelope_files"
 
@@ -31,12 +31,14 @@ def line_rejects(lines: DataFrame) -> DataFrame:
 
 def etl_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output messages of every landed line, newest map."""
-    return transform_lines(read_table(spark, tables_dir, ENVELOPE_FILES), common.latest_index(spark, tables_dir))
+    lines = spread(read_table(spark, tables_dir, ENVELOPE_FILES))
+    return transform_lines(lines, common.latest_index(spark, tables_dir))
 
 
 def file_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every landed line: 'blank', 'ok' or the reason it is malformed."""
-    return judge_lines(read_table(spark, tables_dir, ENVELOPE_FILES)).select("file_name", "line_no", "status")
+    lines = spread(read_table(spark, tables_dir, ENVELOPE_FILES))
+    return judge_lines(lines).select("file_name", "line_no", "status")
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
