@@ -57,3 +57,32 @@ def test_rejects_by_reason(spark, data_dir):
             want[s] = (n + 1, vals | ({r["value"]} if r["value"] is not None else set()))
     got = {r.status: (r.records, r.distinct_values) for r in quality.rejects_by_reason(spark, tables).collect()}
     assert got == {s: (n, len(v)) for s, (n, v) in want.items()}
+
+
+def _json_type(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "array" if isinstance(v, list) else "object"
+
+
+def test_field_profile(spark, data_dir):
+    tables, rows, _ = _topic(data_dir)
+    occ, msgs = Counter(), Counter()
+    for r, o in _valid(rows):
+        seen = set()
+        for k, v in o.items():
+            occ[("envelope", k, _json_type(v))] += 1
+            seen.add(("envelope", k, _json_type(v)))
+        for item in o["data"]:
+            for k, v in item.items():
+                occ[("item", k, _json_type(v))] += 1
+                seen.add(("item", k, _json_type(v)))
+        msgs.update(seen)
+    got = {(r.level, r.field, r.json_type): (r.occurrences, r.messages) for r in topic.field_profile(spark, tables).collect()}
+    assert got == {k: (occ[k], msgs[k]) for k in occ}
