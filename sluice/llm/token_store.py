@@ -49,7 +49,7 @@ DICTIONARY_TEXTS = 1000
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 #: Words and pieces whose ids a worker keeps at hand; with more, it starts afresh.
-KNOWN = 200_000
+KNOWN = 300_000
 #: Words whose lower case and pieces are the same with Python's own functions: printable
 #: ASCII and precomposed Latin letters, but not the dotted capital I.
 PLAIN = re.compile("[!-~À-įı-ɏ]+")
@@ -85,7 +85,7 @@ class WordEncoder:
         self.pieces: dict[str, bytes] = {}
 
     def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return b"".join([i.to_bytes(self.width, "little") for i in ids])
 
     def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
