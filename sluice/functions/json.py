@@ -40,8 +40,14 @@ def parse_single_value(text: Column | str) -> Column:
     text = _col(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
     parts = wrapped.try_cast(ITEMS_TYPE)
-    single = (F.size(parts) == 2) & (F.get(parts, 1).try_cast("string") == F.lit(_END_MARK_VALUE))
-    fast = F.when(single, F.get(parts, 0))
+
+
+    def only_value(p: Column) -> Column:
+        single = (F.size(p) == 2) & (F.get(p, F.lit(1)).try_cast("string") == F.lit(_END_MARK_VALUE))
+        return F.when(single, F.get(p, F.lit(0)))
+
+    # Bound as a lambda's variable, the parsed array is computed once for its three uses.
+    fast = F.get(F.transform(F.array(parts), only_value), F.lit(0))
     # Exact fallback: "[text]" must hold one element and '{"":text}' must parse;
     # trailing content cannot satisfy both closers.
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast(ITEMS_TYPE)

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.lookup import maybe_broadcast
 
 
 def version_days(versions: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def version_days(versions: DataFrame) -> DataFrame:
 
 def assign_version(records: DataFrame, ts: str, versions: DataFrame, out: str = "snapshot_id") -> DataFrame:
     """Add ``out``: the snapshot_id of the version in force at ``records[ts]``."""
-    days = maybe_broadcast(version_days(versions).withColumnRenamed("day", "_v_day"))
+    days = version_days(versions).withColumnRenamed("day", "_v_day")
     newest = versions.select(F.max_by("snapshot_id", "taken_at")).scalar()
     last_day = versions.select(F.max(F.to_date("taken_at"))).scalar()
     joined = records.join(days, F.to_date(F.col(ts)) == F.col("_v_day"), "left")

@@ -73,3 +73,20 @@ def merge_version(history: DataFrame, version_rows: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("valid_to"), sid.alias("first_snapshot_id"),
         sid.alias("last_snapshot_id"))
     return closed.unionByName(extended).unionByName(ended).unionByName(opened)
+
+
+def merge_versions(versions: DataFrame, path: str) -> DataFrame:
+    """Merge every version of ``versions`` into the history table under ``path``.
+
+    The table keeps one folder for each merged version and reads the newest, so a merge
+    that fails leaves the last state whole, and a version merged before changes nothing.
+    There are a few versions, each with one row per area.
+    """
+    spark = versions.sparkSession
+    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    for (snapshot_id,) in versions.select("snapshot_id").distinct().orderBy("snapshot_id").collect():
+        folder = f"{path}/merged={snapshot_id}"
+        merge_version(history, versions.where(F.col("snapshot_id") == snapshot_id)).coalesce(1).write.mode(
+            "ignore").parquet(folder)
+        history = spark.read.schema(HISTORY_SCHEMA).parquet(folder)
+    return history

@@ -5,9 +5,9 @@ map is therefore first inverted into a country-to-area index (one row per
 version and code), and records are left-joined to it on equality.  A code listed
 by several areas of one version gets the smallest area_code (code point order).
 
-The index is broadcast only after its row count is checked; a larger index
-falls back to a shuffled join, where adaptive execution splits the hot code
-partitions (one code may carry a third of all records).
+Spark broadcasts the index if its size in bytes allows it.  A larger index falls
+back to a shuffled join, where adaptive execution splits the hot code partitions
+(one code may carry a third of all records).
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from sluice.functions.members import split_member_list
 
-# Largest index broadcast to every task; beyond it the join shuffles.
-MAX_BROADCAST_INDEX_ROWS = 2_000_000
-
 
 def member_tokens(versions: DataFrame) -> DataFrame:
     """One row per member token: snapshot_id, area_code, token_index, token."""
@@ -41,11 +38,6 @@ def country_area_index(versions: DataFrame) -> DataFrame:
     )
 
 
-def maybe_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_INDEX_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint when its counted size allows it."""
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def attach_area(df: DataFrame, code: Column | str, index: DataFrame,
                 area_name: str = "area_code", keys: tuple[str, ...] = ()) -> DataFrame:
     """Left-join ``df`` to one version's ``index`` on ``code``: adds ``area_name``.
@@ -56,7 +48,6 @@ def attach_area(df: DataFrame, code: Column | str, index: DataFrame,
     """
     code_col = F.col(code) if isinstance(code, str) else code
     idx = index.select(*keys, F.col("code").alias("_lookup_code"), F.col("area_code").alias(area_name))
-    idx = maybe_broadcast(idx)
     cond = code_col == F.col("_lookup_code")
     left = df.alias("_l")
     for k in keys:

@@ -21,18 +21,19 @@ CORE_SUBJECTS = ["chinese", "math", "english"]
 _DIGITS = "\\A[0-9]+\\z"
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, header: list[str] = HEADER) -> DataFrame:
     """Add ``tokens`` and ``kind`` (blank, header, loaded, rejected) and
-    ``reason`` (for rejected lines) to (file_name, line_no, value) rows."""
+    ``reason`` (for rejected lines) to (file_name, line_no, value) rows.  ``header``
+    gives the column names, in the sheets' own language."""
     clean = strip_line_ends(F.col("value"))
     tokens = F.regexp_extract_all(clean, F.lit("[^ \\t]+"), 0)
     staged = lines.withColumn("tokens", tokens)
     t = F.col("tokens")
-    numeric = F.forall(F.array(t[0], t[2], t[5]), lambda x: F.regexp_like(x, F.lit(_DIGITS)))
+    numeric = F.forall(F.array(*[F.get(t, F.lit(i)) for i in (0, 2, 5)]), lambda x: F.regexp_like(x, F.lit(_DIGITS)))
     six = F.size(t) == 6
     kind = (
         F.when(F.size(t) == 0, "blank")
-        .when(t == F.array(*[F.lit(h) for h in HEADER]), "header")
+        .when(t == F.array(*[F.lit(h) for h in header]), "header")
         .when(six & numeric, "loaded")
         .otherwise("rejected")
     )

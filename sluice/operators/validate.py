@@ -85,6 +85,13 @@ def classify_messages(df: DataFrame, value: str = "value", binary: bool = True)
     return parsed.withColumn("status", status_column(value))
 
 
+def batch_columns(classified: DataFrame) -> DataFrame:
+    """What a batch needs for its messages and rejects: the raw bytes stay for rejects only."""
+    raw = {c: F.when(F.col("status") != OK, F.col(c)).alias(c) for c in ("key", "value")}
+    places = [raw.get(c, F.col(c)) for c in ("topic", "partition", "offset", "timestamp", "key", "value")]
+    return classified.select(*places, ENVELOPE, ITEMS, VALID, "status")
+
+
 def select_valid(df: DataFrame, *cols: Column | str) -> DataFrame:
     """Project ``cols`` for valid envelopes only, without a pushed-down filter.
 

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.times import utc_hour
 from sluice.operators.asof import assign_version
 from sluice.operators.flatten import envelope_code
-from sluice.operators.history import build_history
+from sluice.operators.history import merge_versions
 from sluice.operators.lookup import attach_area, country_area_index, member_tokens
 from sluice.operators.validate import ITEMS, VALID, keep_where
 from sluice.plans import common
+from sluice.streaming.workdir import new_run_dir
 from sluice.sources.area_map import latest_version
 
 
@@ -103,8 +105,9 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_area_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The code-to-area history with validity intervals over all versions."""
-    return build_history(common.area_versions(spark, tables_dir))
+    """The code-to-area history with validity intervals, each version merged in turn
+    into a stored table."""
+    return merge_versions(common.area_versions(spark, tables_dir), new_run_dir(spark, "area_history"))
 
 
 def code_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +149,7 @@ def area_membership_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
                             envelope_code().alias("country_code"), F.size(ITEMS).alias("n"))
     dated = assign_version(per_record, "timestamp", versions)
     recoded = attach_area(dated, "country_code", country_area_index(versions), keys=("snapshot_id",))
-    return recoded.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "snapshot_id", "area_code").agg(
+    return recoded.groupBy(utc_hour("timestamp").alias("hour"), "snapshot_id", "area_code").agg(
         F.sum("n").cast("long").alias("items"))
 
 

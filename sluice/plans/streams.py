@@ -22,7 +22,7 @@ from sluice.streaming import windows
 from sluice.streaming.asof import start_asof_stream
 from sluice.streaming.dedup import drop_resent
 from sluice.streaming.etl import StreamPaths, read_messages, start_etl_stream
-from sluice.streaming.sessions import current_sessions, device_sessions
+from sluice.streaming.sessions import device_slots, join_slots
 from sluice.streaming.workdir import new_run_dir
 
 TOPIC = "topic_messages"
@@ -104,6 +104,6 @@ def device_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     end a session)."""
     root = new_run_dir(spark, "device_sessions")
     log, ck = os.path.join(root, "updates"), os.path.join(root, "checkpoint")
-    sessions = device_sessions(_source(tables_dir).read_stream(spark))
-    _run(windows.start_update_log(sessions, log, ck, available_now=True))
-    return current_sessions(spark.read.parquet(log))
+    slots = device_slots(_source(tables_dir).read_stream(spark))
+    _run(windows.start_update_log(slots, log, ck, available_now=True))
+    return join_slots(windows.latest_updates(spark, log, ["key_text", "slot"]))

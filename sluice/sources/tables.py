@@ -18,15 +18,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores.
+# Session setting: number of partitions that scans are dealt out to before parsing.
+SCAN_PARTITIONS = "spark.sluice.scanPartitions"
 
-    Parsing JSON is CPU-bound, and a small input stored as one or two Parquet row
-    groups would otherwise be parsed by one or two tasks.  Large inputs already
-    have many partitions and are returned as they are, without a shuffle.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan out to as many partitions as ``spark.sluice.scanPartitions`` says.
+
+    Parsing JSON is CPU-bound, so this helps where a table is stored as a few large row
+    groups.  It shuffles every row; without the setting the scan stays as it is.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def stream_parquet(reader: DataStreamReader, path: str) -> DataFrame:

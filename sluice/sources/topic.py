@@ -32,15 +32,16 @@ class TopicSource:
 
     ``fmt="kafka"``: ``topic`` is subscribed and ``options`` are passed on (for
     example ``{"kafka.bootstrap.servers": "..."}``).  Any other format reads the
-    records from ``path``; ``max_files_per_trigger`` bounds each micro-batch.
+    records from ``path``.  ``max_files_per_trigger`` and ``max_offsets_per_trigger``
+    bound each micro-batch, so a first run doesn't take the whole topic at once.
     """
 
     fmt: str = "parquet"
     path: str | None = None
     topic: str = DEFAULT_INPUT_TOPIC
     options: dict[str, str] = field(default_factory=dict)
-    max_files_per_trigger: int | None = None
-    max_offsets_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 64
+    max_offsets_per_trigger: int | None = 5_000_000
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records as a batch DataFrame."""

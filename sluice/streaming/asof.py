@@ -19,7 +19,7 @@ from sluice.operators.asof import assign_version
 from sluice.operators.flatten import flatten_envelopes
 from sluice.operators.lookup import country_area_index
 from sluice.operators.recode import output_message, recode
-from sluice.operators.validate import OK, classify_messages, keep_where
+from sluice.operators.validate import OK, batch_columns, classify_messages, keep_where
 from sluice.sources.area_map import MapLoader, require_loadable
 from sluice.sources.sinks import write_table_batch
 from sluice.sources.topic import TopicSource
@@ -43,7 +43,7 @@ def start_asof_stream(spark: SparkSession, source: TopicSource, map_loader: MapL
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         versions = map_loader(batch.sparkSession, batch_id)
-        classified = classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = batch_columns(classify_messages(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_table_batch(recode_as_of(classified, versions), output, batch_id)
             write_table_batch(keep_where(classified, F.col("status") != OK, *REJECT_COLUMNS), rejects_path, batch_id)

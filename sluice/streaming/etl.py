@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.operators.flatten import flatten_envelopes
 from sluice.operators.lookup import country_area_index
 from sluice.operators.recode import output_message, recode
-from sluice.operators.validate import OK, classify_messages, keep_where
+from sluice.operators.validate import OK, batch_columns, classify_messages, keep_where
 from sluice.sources.area_map import MapLoader, latest_version, require_loadable
 from sluice.sources.sinks import MessageSink, write_table_batch
 from sluice.sources.tables import spread
@@ -70,7 +70,7 @@ def write_batch(spark: SparkSession, batch: DataFrame, batch_id: int, map_loader
                 sink: MessageSink, rejects_path: str) -> None:
     """Validate, transform and write one micro-batch (the foreachBatch body)."""
     versions = map_loader(spark, batch_id)
-    classified = classify_messages(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = batch_columns(classify_messages(spread(batch))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         messages, rejects = transform_batch(classified, versions)
         sink.write(messages, batch_id)

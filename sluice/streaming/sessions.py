@@ -1,101 +1,35 @@
 """Sessions of producer activity per device key, kept as streaming state.
 
-A session is a burst of records of one key whose consecutive timestamps are at
-most ``gap`` apart; it ends ``gap`` after its last record.  Built-in session
-windows only emit closed sessions (append mode), so with no record allowed to be
-late the last session of every key would never appear.  This operator keeps each
-key's sessions in ``applyInPandasWithState`` state instead: records of a batch
-are merged into them (a late record can extend, or join, earlier sessions), and
-every session that changed is emitted with the batch id.  The emitted rows form
-an update log; :func:`current_sessions` reads the latest version of each session
-and drops versions swallowed by a later merge.
-
-State per key is the list of its sessions (three numbers each), not its records.
+A session is a burst of records of one key whose consecutive timestamps are at most
+``gap`` apart; it ends ``gap`` after its last record.  Time is cut into slots of ``gap``.
+Records within a slot are never further apart than that, so a slot's first and last time
+and its count say all there is to know.  They are Spark's own streaming aggregation,
+combined in each task before the shuffle: a key with a tenth of all records is no burden,
+and a late record simply updates its slot.  Slots are joined into sessions on reading.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Ship the state function by value so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT_SCHEMA = "key_text string, session_start timestamp, session_end timestamp, records long"
-STATE_SCHEMA = "starts array<long>, lasts array<long>, counts array<long>"
-_US = 1_000_000
-
-
-def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray,
-                   times: np.ndarray, gap_us: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge record times (microseconds) into sessions given as (start, last,
-    count) arrays; returns the merged sessions sorted by start."""
-    s = np.concatenate([starts, times]).astype(np.int64)
-    e = np.concatenate([lasts, times]).astype(np.int64)
-    c = np.concatenate([counts, np.ones(len(times), dtype=np.int64)])
-    order = np.argsort(s, kind="stable")
-    s, e, c = s[order], e[order], c[order]
-    out_s, out_e, out_c = [], [], []
-    for start, last, count in zip(s, e, c):
-        if out_s and start - out_e[-1] <= gap_us:
-            out_e[-1] = max(out_e[-1], last)
-            out_c[-1] += count
-        else:
-            out_s.append(start)
-            out_e.append(last)
-            out_c.append(count)
-    return np.array(out_s, dtype=np.int64), np.array(out_e, dtype=np.int64), np.array(out_c, dtype=np.int64)
-
-
-def session_updater(gap_seconds: int):
-    """The ``applyInPandasWithState`` function for a session gap."""
-    gap_us = gap_seconds * _US
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times = [b["ts_us"].to_numpy(dtype=np.int64) for b in batches]
-        new = np.concatenate(times) if times else np.array([], dtype=np.int64)
-        if state.exists:
-            starts, lasts, counts = (np.array(x, dtype=np.int64) for x in state.get)
-        else:
-            starts = lasts = counts = np.array([], dtype=np.int64)
-        before = set(zip(starts.tolist(), lasts.tolist(), counts.tolist()))
-        s, e, c = merge_sessions(starts, lasts, counts, new, gap_us)
-        state.update((s.tolist(), e.tolist(), c.tolist()))
-        changed = [i for i, row in enumerate(zip(s.tolist(), e.tolist(), c.tolist())) if row not in before]
-        if changed:
-            idx = np.array(changed)
-            yield pd.DataFrame({
-                "key_text": [key[0]] * len(idx),
-                "session_start": pd.to_datetime(s[idx], unit="us", utc=True),
-                "session_end": pd.to_datetime(e[idx] + gap_us, unit="us", utc=True),
-                "records": c[idx],
-            })
 
-    return update
+GAP_SECONDS = 1800
 
 
-def device_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Changed sessions per key of a (streaming) record DataFrame; null keys
-    are left out."""
-    keyed = records.where(F.col("key").isNotNull()).select(
-        F.col("key").cast("string").alias("key_text"), F.unix_micros("timestamp").alias("ts_us"))
-    return keyed.groupBy("key_text").applyInPandasWithState(
-        session_updater(gap_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def device_slots(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """First and last time and count of each key and slot; null keys are left out."""
+    keyed = records.where(F.col("key").isNotNull())
+    slots = keyed.groupBy(F.col("key").cast("string").alias("key_text"), F.window("timestamp", f"{gap_seconds} seconds"))
+    counts = slots.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("records"))
+    return counts.select("key_text", F.col("window.start").alias("slot"), "first", "last", "records")
 
 
-def current_sessions(log: DataFrame) -> DataFrame:
-    """Final sessions from an update log with a ``batch`` column: the latest
-    version of each (key, start), minus versions contained in a merged one."""
-    latest = Window.partitionBy("key_text", "session_start").orderBy(F.desc("batch"))
-    last = log.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
-    before = Window.partitionBy("key_text").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.max("session_end").over(before)
-    kept = last.withColumn("_reach", reach).where(F.col("_reach").isNull() | (F.col("_reach") < F.col("session_end")))
-    return kept.select("key_text", "session_start", "session_end", "records")
+def join_slots(slots: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Sessions from the current slots: key_text, session_start, session_end, records."""
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    by_time = Window.partitionBy("key_text").orderBy("slot")
+    begins = F.coalesce(F.col("first") > F.lag("last").over(by_time) + gap, F.lit(True))
+    numbered = slots.withColumn("begins", begins).withColumn("session", F.count_if("begins").over(by_time))
+    sessions = numbered.groupBy("key_text", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("last"), F.sum("records").alias("records"))
+    return sessions.select("key_text", "session_start", (F.col("last") + gap).alias("session_end"), "records")

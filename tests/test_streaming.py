@@ -17,8 +17,8 @@ from sluice.sources.sinks import MessageSink
 from sluice.sources.topic import TopicSource
 from sluice.streaming.dedup import drop_resent
 from sluice.streaming.etl import StreamPaths, read_messages, start_etl_stream
-from sluice.streaming.sessions import current_sessions, device_sessions, merge_sessions
-from sluice.streaming.windows import start_update_log
+from sluice.streaming.sessions import device_slots, join_slots
+from sluice.streaming.windows import latest_updates, start_update_log
 
 T0 = datetime(2026, 5, 1, tzinfo=timezone.utc)
 TOPIC_SCHEMA = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
@@ -117,31 +117,6 @@ def test_dedup_stream_keeps_one_copy(spark):
     assert got == Counter({(b"dev-1", msg.encode()): 1, (b"dev-1", None): 2, (None, msg.encode()): 1})
 
 
-def _sessions_brute(times, gap):
-    times = sorted(times)
-    out, start, last, n = [], None, None, 0
-    for t in times:
-        if start is not None and t - last <= gap:
-            last, n = t, n + 1
-        else:
-            if start is not None:
-                out.append((start, last, n))
-            start, last, n = t, t, 1
-    if start is not None:
-        out.append((start, last, n))
-    return out
-
-
-def test_merge_sessions_matches_brute_force():
-    import numpy as np
-
-    rng = np.random.default_rng(7)
-    times = rng.integers(0, 50_000, 300)
-    gap = 900
-    s, e, c = merge_sessions(np.array([], dtype=np.int64), np.array([], dtype=np.int64),
-                             np.array([], dtype=np.int64), times[:150], gap)
-    s, e, c = merge_sessions(s, e, c, times[150:], gap)
-    assert list(zip(s.tolist(), e.tolist(), c.tolist())) == _sessions_brute(times.tolist(), gap)
 
 
 def test_device_sessions_stream(spark):
@@ -153,10 +128,10 @@ def test_device_sessions_stream(spark):
     _write_topic(topic_dir, "a.parquet", base)
     _write_topic(topic_dir, "b.parquet", late)
     log, ck = os.path.join(work, "log"), os.path.join(work, "ck")
-    q = start_update_log(device_sessions(TopicSource(path=topic_dir, max_files_per_trigger=1).read_stream(spark)),
+    q = start_update_log(device_slots(TopicSource(path=topic_dir, max_files_per_trigger=1).read_stream(spark)),
                          log, ck, available_now=True)
     q.awaitTermination()
-    rows = current_sessions(spark.read.parquet(log)).collect()
+    rows = join_slots(latest_updates(spark, log, ["key_text", "slot"])).collect()
     assert [(r.key_text, r.records) for r in rows] == [("k", 5)]
     assert rows[0].session_end.replace(tzinfo=None) == (T0 + timedelta(minutes=100)).replace(tzinfo=None)
 
