@@ -49,7 +49,7 @@ DICTIONARY_TEXTS = 1000
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 #: Words and pieces whose ids a worker keeps at hand; with more, it starts afresh.
-KNOWN = 300_000
+KNOWN = 400_000
 #: Words whose lower case and pieces are the same with Python's own functions: printable
 #: ASCII and precomposed Latin letters, but not the dotted capital I.
 PLAIN = re.compile("[!-~À-įı-ɏ]+")
