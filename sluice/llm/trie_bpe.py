@@ -29,7 +29,7 @@ from sluice.sources.tables import read_table
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACES = re.compile(r"\s\s")
 #: Words and pieces whose encodings a worker keeps at hand; with more, it starts afresh.
-KNOWN = 150_000
+KNOWN = 400_000
 #: A rank above all merges.
 NEVER = 1 << 40
 
