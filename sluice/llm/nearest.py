@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from sluice.llm.shared import stored
 from sluice.sources.tables import read_table
 
-QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 8192
-#: Candidates whose estimates are held at once.
+#: Vectors of a tile's two sides.  Each side is sent once for every block of the other.
+QUERY_BLOCK = 16384
+CANDIDATE_BLOCK = 16384
+#: Queries and candidates whose estimates are held at once.
 STRIP = 1024
 #: Room for rounding in the bounds' own arithmetic, relative to the vectors' lengths.
 SLACK = 1e-5
@@ -99,8 +100,11 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
         out: list[tuple[int, int, float]] = []
         if asked.num_rows and found.num_rows:
             ids, found_ids = (t["id"].to_numpy() for t in (asked, found))
-            best = nearest_in_tile(ids, _matrix(asked["vector"]), found_ids, _matrix(found["vector"]), k)
-            out = [(q, i, d) for q, near in zip(ids.tolist(), best, strict=True) for d, i in near]
+            queries, vectors = _matrix(asked["vector"]), _matrix(found["vector"])
+            for start in range(0, len(ids), STRIP):
+                strip = slice(start, start + STRIP)
+                best = nearest_in_tile(ids[strip], queries[strip], found_ids, vectors, k)
+                out += [(q, i, d) for q, near in zip(ids[strip].tolist(), best, strict=True) for d, i in near]
         query, near, distance = zip(*out, strict=True) if out else ((), (), ())
         return pa.table(
             {"query_id": pa.array(query, pa.int64()), "id": pa.array(near, pa.int64()), "distance": pa.array(distance, pa.float64())}
