@@ -10,19 +10,25 @@ kept in the value, as a line reader would return it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "file_name string, line_no int, value string"
 
 
-def read_lines(spark: SparkSession, path: str, glob: str | None = None,
-               recursive: bool = True) -> DataFrame:
-    """Every line of every text file under ``path``."""
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", str(recursive).lower())
+def path_within(root: str, path: Column) -> Column:
+    """A file's path within the folder ``root``; other paths stay whole."""
+    root = root.removeprefix("file://").rstrip("/") + "/"
+    plain = F.regexp_replace(path, "^file:(//)?", "")
+    return F.when(F.startswith(plain, F.lit(root)), F.substring(plain, len(root) + 1, 1 << 30)).otherwise(plain)
+
+
+def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Every line of every text file under ``path``; file names are paths within it."""
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    files = reader.text(path, wholetext=True).select(path_within(path, F.col("_metadata.file_path")).alias("file_name"), "value")
     return split_file_lines(files)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.operators.lookup import country_area_index
 from sluice.plans.files import line_rejects, transform_lines
 from sluice.sources.area_map import MapLoader, latest_version, require_loadable
-from sluice.sources.lines import split_file_lines
+from sluice.sources.lines import path_within, split_file_lines
 from sluice.sources.sinks import write_table_batch
 
 
@@ -34,10 +34,7 @@ def read_landing_stream(spark: SparkSession, landing: str, glob: str = "*.jsonl"
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing).select(F.col("_metadata.file_path").alias("file_name"), "value")
     if relative:
-        root = landing.rstrip("/") + "/"
-        path = F.regexp_replace("file_name", "^file:(//)?", "")
-        files = files.withColumn("file_name", F.when(F.locate(root, path) == 1,
-                                                     F.substring(path, len(root) + 1, 1 << 30)).otherwise(path))
+        files = files.withColumn("file_name", path_within(landing, F.col("file_name")))
     return split_file_lines(files)
 
 
