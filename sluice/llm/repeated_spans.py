@@ -107,11 +107,12 @@ def string_classes(data: np.ndarray, length: int) -> np.ndarray:
         tied = np.flatnonzero(sizes[rank[:n]] > 1)
         if not len(tied):
             break
-        own, after = rank[tied], rank[tied + step]
-        by = np.lexsort((after, own))
-        own, after, tied = own[by], after[by], tied[by]
+        pair = rank[tied] << 32 | rank[tied + step] + 1
+        by = np.argsort(pair)
+        pair, tied = pair[by], tied[by]
+        own = pair >> 32
         group = np.append(True, own[1:] != own[:-1])
-        fresh = group | np.append(True, after[1:] != after[:-1])
+        fresh = np.append(True, pair[1:] != pair[:-1])
         places = np.arange(len(tied))
         offset = np.maximum.accumulate(np.where(fresh, places, 0)) - np.maximum.accumulate(np.where(group, places, 0))
         rank[tied] = own + offset
