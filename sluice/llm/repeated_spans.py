@@ -31,7 +31,7 @@ LENGTH = 400
 WINDOW = 32
 #: Bytes that are searched for anchors at once, and bytes of one suffix array.
 PIECE = 1 << 19
-SHARD = 1 << 20
+SHARD = 1 << 18
 PLACE_BITS = 24
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
