@@ -86,3 +86,16 @@ def test_field_profile(spark, data_dir):
         msgs.update(seen)
     got = {(r.level, r.field, r.json_type): (r.occurrences, r.messages) for r in topic.field_profile(spark, tables).collect()}
     assert got == {k: (occ[k], msgs[k]) for k in occ}
+
+
+def test_item_counts_and_rejects(spark, data_dir):
+    tables, rows, _ = _topic(data_dir)
+    want = Counter()  # records that are JSON objects, valid envelopes or not
+    for r in rows:
+        if brute.status(r["value"]) in ("ok", "no_data", "data_not_array", "bad_item"):
+            data = json.loads(r["value"]).get("data")
+            want[r["partition"], r["offset"], len(data) if isinstance(data, list) else None] += 1
+    assert Counter((r.partition, r.offset, r.n_items) for r in topic.item_counts(spark, tables).collect()) == want
+    want = Counter((r["partition"], r["offset"], s, r["value"]) for r in rows if (s := brute.status(r["value"])) != "ok")
+    got = topic.message_rejects(spark, tables).collect()
+    assert Counter((r.partition, r.offset, r.status, r.value and bytes(r.value)) for r in got) == want
