@@ -182,6 +182,16 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def print_groups(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
+    """Each distinct fingerprint with the smallest doc_id that links reach: fingerprint, component_id."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(near_links(distinct, most_bits))
+    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
+    rooted = rooted.select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first_id")
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.join(smallest, "root").select("fingerprint", "component_id")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (signed), component_id.
 
@@ -192,20 +202,22 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits:
     component has no others.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct, most_bits))
-    rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-    rooted = rooted.select("fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first_id")
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(smallest, "root"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(print_groups(prints, most_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, with all columns: the one with the smallest id."""
-    stays = near_copies(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id")
-    one = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("doc.text")))
-    return rows.join(stays, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").withColumn("n", one).where("n = 1").select("doc.*")
+    """One document of each group of near copies, with all columns: the one with the smallest id, null ids last.
+
+    Ids may be null or repeat, so documents are told apart by id and text.  Of rows that
+    share both, one stays.
+    """
+    sha = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), sha.alias("sha"))
+    prints = stored(fingerprints(docs.select(key.alias("doc_id"), "text")), "fingerprints")
+    stays = print_groups(prints).select(F.col("component_id").alias("key")).distinct()
+    one = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return rows.join(stays, "key", "left_semi").withColumn("n", one).where("n = 1").select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,6 +94,16 @@ def test_near_copies(docs, rows):
     assert Counter((r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in found) == want
 
 
+def test_one_near_copy_of_each_group_stays(spark):
+    # Made-up texts; upper case doesn't change a fingerprint.
+    draw = random.Random(8)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(4))
+    rows = [(None, a), (None, a.upper()), (None, b), (7, c), (3, c.upper()), (7, d), (7, d), (None, d), (None, None), (None, "")]
+    kept = simhash_anchors.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    found = Counter((r.doc_id, (r.text or "").lower()) for r in kept.collect())
+    assert found == Counter([(None, a), (None, b), (3, c), (7, d), (None, "")])
+
+
 @pytest.mark.parametrize("shard", [1 << 20, 1500])
 def test_repeated_passages(docs, rows, monkeypatch, shard):
     monkeypatch.setattr(repeated_spans, "SHARD", shard)
