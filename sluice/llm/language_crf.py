@@ -244,9 +244,15 @@ def identify(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Documents, with all columns, in which one language has at least ``least_score``."""
-    found = learn(docs)
-    rows = docs.select(F.struct("*").alias("doc"), predictor(found)("text").alias("found"))
+    """Documents, with all columns, in which one language has at least ``least_score``.
+
+    If no row has a language to learn, none can be told apart, and every document with
+    letters stays.
+    """
+    model = learn(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(F.struct("*").alias("doc"), predictor(model)("text").alias("found"))
     return rows.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least_score)).select("doc.*")
 
 

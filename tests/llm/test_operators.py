@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from sluice.llm import exact_dedup, nearest, repeated_spans, revisits, simhash_anchors, source_mix, token_store
+from sluice.llm import exact_dedup, language_crf, nearest, repeated_spans, revisits, simhash_anchors, source_mix, token_store
 from sluice.streaming.workdir import new_run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, key string, text_sha256 string"
@@ -169,6 +169,13 @@ def test_revisits(spark):
     assert found[3].body_sha256 == hashlib.sha256(b"old").hexdigest() and found[4].headers is None
 
 
+@pytest.mark.parametrize("doc_id, lang", [(1, None), (None, "en")])
+def test_documents_stay_without_a_language_to_learn(spark, doc_id, lang):
+    texts = ["some words", "日本", "é", "12 !", "", None]
+    table = spark.createDataFrame([(doc_id, text, lang) for text in texts], "doc_id long, text string, lang string")
+    assert [r.text for r in language_crf.keep_identified(table).collect()] == texts[:3]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     for result in (
