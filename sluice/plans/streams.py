@@ -89,8 +89,8 @@ def area_counts_tumbling_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def event_time_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten-minute item counts per area by envelope eventTime, late events over
-    an hour dropped by the watermark."""
+    """Ten-minute item counts per area by envelope eventTime, without events over
+    an hour behind their record's time."""
     root = new_run_dir(spark, "event_time_windows")
     log, ck = os.path.join(root, "updates"), os.path.join(root, "checkpoint")
     index = country_area_index(latest_version(read_table(spark, tables_dir, AREA_MAP)))

@@ -51,14 +51,18 @@ def hourly_area_counts(records: DataFrame, index: DataFrame, late_bound: str | N
 
 
 def event_time_area_counts(records: DataFrame, index: DataFrame, lateness: str = "1 hour",
-                           width: str = "10 minutes", disorder: str = "1 day") -> DataFrame:
+                           width: str = "10 minutes", disorder: str | None = None) -> DataFrame:
     """Items and envelopes per ``width`` window of the envelope's eventTime and area.
 
     An event is dropped if it is more than ``lateness`` behind its own record's
     timestamp, so what is late doesn't depend on how the input was cut into batches.
-    Events as far ahead of their record have a wrong clock and are dropped too; they
-    would end all windows up to their time.  The watermark only frees state: it trails
-    by ``lateness`` and ``disorder``, which is how far records may arrive out of order.
+    Events as far ahead of their record have a wrong clock and are dropped too; with
+    ``disorder`` they would end all windows up to their time.
+
+    Without ``disorder`` records may come in any order, as from files, and window state is
+    kept for the life of the query.  For a source known to be in time order, ``disorder``
+    is how far records may still arrive out of order: windows older than ``lateness`` and
+    ``disorder`` are finalized and their state dropped.
     """
     parsed = parse_envelopes(records)
     event_time = instant_value(F.col(ENVELOPE)["eventTime"])
@@ -67,7 +71,9 @@ def event_time_area_counts(records: DataFrame, index: DataFrame, lateness: str =
     per_record = keep_where(parsed, F.col(VALID) & (F.size(ITEMS) > 0) & F.coalesce(on_time, F.lit(False)),
                             event_time.alias("event_time"), envelope_code().alias("country_code"),
                             F.size(ITEMS).alias("n_items"))
-    rows = attach_area(per_record, "country_code", index).withWatermark("event_time", f"{lateness} {disorder}")
+    rows = attach_area(per_record, "country_code", index)
+    if disorder:
+        rows = rows.withWatermark("event_time", f"{lateness} {disorder}")
     agg = rows.groupBy(F.window("event_time", width), "area_code").agg(
         F.sum("n_items").cast("long").alias("items"), F.count(F.lit(1)).alias("envelopes"))
     return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

@@ -47,6 +47,21 @@ def test_late_and_future_events_dont_depend_on_batches(spark, files):
     assert counts[1].astimezone(timezone.utc) == T0 + timedelta(minutes=10)
 
 
+def test_files_out_of_time_order_lose_no_events(spark):
+    # Made-up envelopes, a file for each day, the latest day first.
+    work = tempfile.mkdtemp(prefix="file-order-")
+    for i, day in enumerate([6, 5, 3, 0, 1]):
+        at = T0 + timedelta(days=day)
+        value = f'{{"eventTime":{int(at.timestamp() * 1000)},"countryCode":"US","data":[{{}}]}}'.encode()
+        _write_topic(os.path.join(work, "topic"), f"{i}.parquet", [(b"k", value, "data", 0, i, at, 0)])
+    versions = spark.createDataFrame([(1, "A", "US")], "snapshot_id long, area_code string, members string")
+    stream = TopicSource(path=os.path.join(work, "topic"), max_files_per_trigger=1).read_stream(spark)
+    log = os.path.join(work, "log")
+    query = start_update_log(event_time_area_counts(stream, country_area_index(versions)), log, os.path.join(work, "ck"), True)
+    query.awaitTermination()
+    assert latest_updates(spark, log, ["window_start", "area_code"]).count() == 5
+
+
 @pytest.mark.parametrize(
     "query",
     [areas.top_countries_daily, areas.area_daily_rollup, areas.active_devices_approx, areas.event_lag_quantiles_approx,
