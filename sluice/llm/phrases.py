@@ -33,7 +33,9 @@ WORDS = 5
 BEST = 2000
 UNKNOWN = "und"
 #: Distinct suffixes, counted once for each batch of documents, that a group may hold.
-BUDGET = 2_000_000
+BUDGET = 1_000_000
+#: Bytes of text whose words are looked at together.
+CHUNK = 1 << 22
 #: Bits of a map of frequent hashes (16 MB), and of the prefix slots that are put into groups.
 MAP_BITS, SLOT_BITS = 27, 16
 #: Languages are ranked in so many portions first.
@@ -69,7 +71,7 @@ def batches_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, n
         langs, texts = batch.column(0).dictionary_encode(), batch.column(1)
         for code, lang in enumerate(langs.dictionary.to_pylist()):
             own = texts.filter(pc.equal(langs.indices, code)).cast(pa.binary())
-            for start, end in portions(pc.binary_length(own).to_pylist(), 1 << 24):
+            for start, end in portions(pc.binary_length(own).to_pylist(), CHUNK):
                 yield lang, *words_of(own[start:end].to_pylist())
 
 
