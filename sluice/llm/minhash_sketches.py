@@ -9,12 +9,14 @@ more closely concentrated than for independent hashes.
 Texts that agree in all coordinates of a band share a bucket.  Every link found there is
 confirmed on the full sets of shingles:
 
-1. The texts of a bucket are compared with one of them, its pivot.  That links most copies in
-   a number of comparisons that grows with the bucket, not with its square.
-2. What a bucket still holds of different groups is compared across the groups, in a join that
-   Spark can split, if one bit of each coordinate agrees often enough.
-
-Linked texts need no further comparison, so large groups of copies don't multiply.
+1. The texts of a bucket are compared with its most central one, the text that meets others
+   most often in all buckets.  That links most copies in as many comparisons as there are
+   texts.
+2. What a small bucket still holds of different groups is compared pair by pair, if one bit of
+   each coordinate agrees often enough.
+3. Large buckets with different groups are full of texts that are alike, but just not enough.
+   Tasks compare them in blocks of a fixed size and return no more links than it takes to
+   connect them.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ BANDS, ROWS = 40, 5
 SIZE = BANDS * ROWS
 #: Such texts have 180 equal bits on average; fewer than this have a chance of about one in a billion.
 LEAST_EQUAL_BITS = 148
+#: Texts of a bucket that are compared pair by pair, and of a block of crowded buckets.
+CROWD, BLOCK_TEXTS = 32, 2048
+STRIP = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -141,37 +146,86 @@ def _equal_bits(left: str, right: str) -> Column:
     return F.lit(words * 64) - sum((F.bit_count(F.col(f"{left}{i}").bitwiseXOR(F.col(f"{right}{i}"))) for i in range(words)), F.lit(0))
 
 
-def text_links(members: DataFrame, texts: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Groups of linked texts: node, root.  ``members`` has bucket, text_no and the sketch's bits x0, x1 ...
+def links_of_block(block: pa.Table, width: int, percent: int) -> pa.Table:
+    """Links (a, b) that connect the groups of a block; its rows have text_no, root and text."""
+    numbers, texts = block["text_no"].to_numpy(), block["text"].to_pylist()
+    sets = [shingles(text, width) for text in texts]
+    sizes = np.array([len(s) for s in sets])
+    _, item = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)[np.argsort(item, kind="stable")]
+    counts = np.bincount(item)
+    ends = np.cumsum(counts)
+    group = np.unique(block["root"].to_numpy(), return_inverse=True)[1]
+    links, at = [], 0
+    for i, size in enumerate(sizes):
+        own = item[at : at + size]
+        at += size
+        shared = np.zeros(len(sets), np.int64)
+        for some in np.array_split(own, 1 + counts[own].sum() // STRIP):
+            n = counts[some]
+            places = np.arange(n.sum()) + np.repeat(ends[some] - np.cumsum(n), n)
+            shared += np.bincount(owner[places], minlength=len(sets))
+        near = np.flatnonzero((100 * shared >= percent * (size + sizes - shared)) & (group != group[i]))
+        for g in np.unique(group[near]):
+            links.append((numbers[i], numbers[near[group[near] == g][0]]))
+        group[np.isin(group, group[near])] = group[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def block_links(crowded: DataFrame, texts: DataFrame, width: int, percent: int, block_texts: int) -> DataFrame:
+    """Links among the texts of crowded buckets: each two texts that buckets connect meet in some block.
+
+    ``crowded`` has bucket, text_no and root.  A neighbourhood of connected buckets is dealt
+    out to blocks, and a task holds two blocks at a time.
+    """
+    first = crowded.groupBy("bucket").agg(F.min("text_no").alias("b"))
+    around = connected_components(crowded.join(first, "bucket").select(F.col("text_no").alias("a"), "b"))
+    rows = crowded.select("text_no", "root").distinct().join(around.select(F.col("node").alias("text_no"), F.col("root").alias("area")), "text_no")
+    blocks = rows.groupBy("area").agg(F.ceil(F.count("*") / block_texts).alias("blocks"))
+    own = F.pmod(F.xxhash64("text_no"), F.col("blocks"))
+    rows = rows.join(blocks, "area").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("area", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "text_no", "root")
+    rows = rows.join(texts, "text_no")
+
+    def compare(block: pa.Table) -> pa.Table:
+        return links_of_block(block, width, percent)
+
+    return rows.groupBy("area", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def text_links(
+    members: DataFrame, texts: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, crowd: int = CROWD, block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
+    """Groups of linked texts: node, root.
 
-    Every two texts of a bucket are compared or known to be in one group already.
+    ``members`` has bucket, text_no, the text's score (how often it meets others) and its
+    sketch's bits x0, x1 ...  Every two texts of a bucket are compared, unless they are known
+    to be in one group already or their sketches rule a link out.
     """
     words = -(-SIZE // 64)
     enough = LEAST_EQUAL_BITS + words * 64 - SIZE  # bits that fill up are equal
     bits = [f"x{i}" for i in range(words)]
-    pivots = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("text_no", "bucket"), "text_no", *bits)).alias("pivot"))
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("score", "text_no", *bits)).alias("pivot"))
     near = members.join(pivots, "bucket").select("text_no", *bits, F.col("pivot.text_no").alias("b"), *(F.col(f"pivot.{x}").alias(f"p{x}") for x in bits))
     near = near.where((F.col("text_no") != F.col("b")) & (_equal_bits("x", "px") >= enough))
     links = stored(confirmed(near.select(F.col("text_no").alias("a"), "b").distinct(), texts, width, percent), "pivot-links")
 
     rooted = members.join(connected_components(links).withColumnRenamed("node", "text_no"), "text_no", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "text_no"))
-    groups = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
-    groups = groups.agg(F.count("*").alias("groups"), F.max(F.struct("n", "root")).alias("main")).where("groups > 1")
-    mixed = stored(rooted.join(groups.select("bucket", F.col("main.root").alias("main")), "bucket"), "mixed-buckets")
-    # the largest group of a bucket is compared with the others, and those with each other
-    few = mixed.where("root <> main").select("bucket", "text_no", "root", *bits)
-    every = mixed.select(
-        F.col("bucket").alias("place"), F.col("text_no").alias("other"), F.col("root").alias("group"),
-        (F.col("root") == F.col("main")).alias("is_main"), *(F.col(x).alias(f"y{x}") for x in bits),
-    )
-    once = F.col("is_main") | (F.col("text_no") > F.col("other"))
-    across = (F.col("bucket") == F.col("place")) & (F.col("root") != F.col("group")) & once & (_equal_bits("x", "yx") >= enough)
-    rest = few.join(every, across).select(F.col("text_no").alias("a"), F.col("other").alias("b")).distinct()
-    return connected_components(links.union(confirmed(rest, texts, width, percent)))
-
-
-def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    groups = rooted.groupBy("bucket").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = stored(rooted.join(groups.where("low <> high").drop("low", "high"), "bucket"), "mixed-buckets")
+    few = mixed.where(F.col("texts") <= crowd)
+    other = few.select(F.col("bucket").alias("place"), F.col("text_no").alias("b"), F.col("root").alias("group"), *(F.col(x).alias(f"y{x}") for x in bits))
+    across = (F.col("bucket") == F.col("place")) & (F.col("root") != F.col("group")) & (F.col("text_no") > F.col("b"))
+    rest = few.join(other, across & (_equal_bits("x", "yx") >= enough)).select(F.col("text_no").alias("a"), "b").distinct()
+    rest = confirmed(rest, texts, width, percent)
+    crowded = block_links(mixed.where(F.col("texts") > crowd).select("bucket", "text_no", "root"), texts, width, percent, block_texts)
+    return connected_components(links.union(rest).union(crowded))
+
+
+def near_copies(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, crowd: int = CROWD, block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
     Documents are linked if they share ``percent`` (80 or more) of their distinct shingles;
@@ -188,12 +242,14 @@ def near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERC
     distinct = filled.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.min("buckets").alias("buckets"), F.min("bits").alias("bits"))
     distinct = stored(distinct.withColumn("text_no", F.monotonically_increasing_id()), "distinct-texts")
     places = distinct.select("text_no", F.explode("buckets").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    own = places.join(shared, "bucket").groupBy("text_no").agg(F.sum("n").alias("score"), F.collect_list("bucket").alias("own"))  # up to BANDS
     sketched = distinct.select("text_no", *(F.col("bits")[i].alias(f"x{i}") for i in range(-(-SIZE // 64))))
-    members = stored(places.join(shared, "bucket").join(sketched, "text_no"), "bucket-members")
+    members = own.join(sketched, "text_no").withColumn("bucket", F.explode("own")).drop("own")
+    members = stored(members, "bucket-members")
     wanted = distinct.join(members.select("text_no").distinct(), "text_no").select("sha", "text_no")
     texts = docs.select(_text_key(), "text").join(wanted, "sha").dropDuplicates(["sha"]).select("text_no", "text")
-    groups = text_links(members, stored(texts, "compared-texts"), width, percent).withColumnRenamed("node", "text_no")
+    groups = text_links(members, stored(texts, "compared-texts"), width, percent, crowd, block_texts).withColumnRenamed("node", "text_no")
 
     rooted = distinct.select("sha", "text_no", "first_id").join(groups, "text_no", "left").withColumn("root", F.coalesce("root", "text_no"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -30,7 +30,8 @@ def shingle_set(text: str | None) -> frozenset[str]:
     return frozenset(" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))) if words else frozenset()
 
 
-def test_near_copies_equal_plain_comparison(spark):
+@pytest.mark.parametrize("crowd, block_texts", [(32, 2048), (2, 2048), (2, 7)])
+def test_near_copies_equal_plain_comparison(spark, crowd, block_texts):
     rows = made_up_rows()
     sets = [shingle_set(text) for _, text in rows]
     group = list(range(len(rows)))
@@ -47,7 +48,7 @@ def test_near_copies_equal_plain_comparison(spark):
         least = least if own else doc_id
         want[doc_id, len(own), least, doc_id == least] += 1
     docs = spark.createDataFrame([(*row, 5, b"x") for row in rows], "doc_id long, text string, root long, sha binary").repartition(3)
-    assert Counter(map(tuple, minhash_sketches.near_copies(docs).collect())) == want
+    assert Counter(map(tuple, minhash_sketches.near_copies(docs, crowd=crowd, block_texts=block_texts).collect())) == want
 
 
 @pytest.mark.parametrize("shared, own", [(1, 0), (4, 1), (400, 50), (50, 50)])
