@@ -145,7 +145,7 @@ def truncated_suffixes(
     """Suffixes that begin with a frequent prefix, counted: part, lang, suffix (words joined by a space), n.
 
     A suffix ends after ``most_words`` words, with its piece, or where two words are no
-    frequent prefix.
+    frequent prefix.  ``part`` is the group; it is negative for prefixes that fill several.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,6 +163,7 @@ def truncated_suffixes(
             for column in columns[2:]:
                 rest = (rest + column.astype(np.uint64)) * MIX
             part = groups[0][slots] + ((rest >> np.uint64(33)) % groups[1][slots].astype(np.uint64)).astype(np.int64)
+            part = np.where(groups[1][slots] > 1, -1 - part, part)
             names = [f"w{k}" for k in range(most_words)]
             table = pa.table({"part": part} | dict(zip(names, columns, strict=True)))
             table = table.group_by(["part", *names], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
@@ -175,11 +176,12 @@ def truncated_suffixes(
     return docs.mapInArrow(run, "part long, lang string, suffix string, n long")
 
 
-def subtree_counts(suffixes: pa.Table) -> pa.Table:
+def subtree_counts(suffixes: pa.Table, least: int) -> pa.Table:
     """Build the subtree of one group's suffixes: lang, phrase, f of each node of two words or more.
 
     Sorted suffixes lie in the tree's order of leaves, so a node is a stretch of leaves that
-    share their first words, and its count is the total of their counts.
+    share their first words, and its count is the total of their counts.  Rare nodes are left
+    out, unless other groups may have more of them.
     """
     split = pc.split_pattern(suffixes["suffix"].combine_chunks(), " ")
     sizes = pc.list_value_length(split).to_numpy()
@@ -191,6 +193,7 @@ def subtree_counts(suffixes: pa.Table) -> pa.Table:
     tree[:, 0] = langs.indices.to_numpy()
     leaves = np.lexsort(tree.T[::-1])
     tree, n = tree[leaves], suffixes["n"].to_numpy()[leaves]
+    at_least = least if suffixes["part"][0].as_py() >= 0 else 1
     new, found = np.zeros(len(tree), bool), []
     new[:1] = True
     for depth in range(tree.shape[1]):
@@ -199,7 +202,8 @@ def subtree_counts(suffixes: pa.Table) -> pa.Table:
             continue
         nodes = np.flatnonzero(new)
         total = np.add.reduceat(n, nodes)
-        nodes, total = nodes[whole := tree[nodes, depth] >= 0], total[whole]
+        kept = (tree[nodes, depth] >= 0) & (total >= at_least)
+        nodes, total = nodes[kept], total[kept]
         spelt = [coded.dictionary.take(pa.array(tree[nodes, k])) for k in range(1, depth + 1)]
         phrase = pc.binary_join_element_wise(*spelt, " ")
         found.append(pa.table({"lang": langs.dictionary.take(pa.array(tree[nodes, 0])), "phrase": phrase, "f": total}))
@@ -217,7 +221,11 @@ def count_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST, most_wo
     prefix_map = spark.sparkContext.broadcast(bit_map(prefixes, "prefix"))
     groups = prefix_groups(prefixes, budget)
     suffixes = truncated_suffixes(docs, lambda: np.frombuffer(prefix_map.value, np.uint8), groups, most_words)
-    nodes = suffixes.groupBy("part").applyInArrow(subtree_counts, "lang string, phrase string, f long")
+
+    def count(group: pa.Table) -> pa.Table:
+        return subtree_counts(group, least)
+
+    nodes = suffixes.groupBy("part").applyInArrow(count, "lang string, phrase string, f long")
     return nodes.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
