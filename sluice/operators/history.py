@@ -9,10 +9,13 @@ a code missing from a version ends its run there.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.lookup import country_area_index
+from sluice.sources.parted import complete_folders
 
 HISTORY_SCHEMA = ("code string, area_code string, valid_from timestamp, valid_to timestamp, "
                   "first_snapshot_id bigint, last_snapshot_id bigint")
@@ -78,15 +81,18 @@ def merge_version(history: DataFrame, version_rows: DataFrame) -> DataFrame:
 def merge_versions(versions: DataFrame, path: str) -> DataFrame:
     """Merge every version of ``versions`` into the history table under ``path``.
 
-    The table keeps one folder for each merged version and reads the newest, so a merge
-    that fails leaves the last state whole, and a version merged before changes nothing.
-    There are a few versions, each with one row per area.
+    The table keeps a folder for each merged version and reads the newest.  A folder counts
+    once Spark has finished writing it, so a merge that fails is done again by the next run,
+    and a version merged before changes nothing.  There are a few versions, each with one row
+    per area.
     """
     spark = versions.sparkSession
+    merged = {name.partition("=")[2].partition("-")[0]: name for name in complete_folders(spark, path)}
     history = spark.createDataFrame([], HISTORY_SCHEMA)
     for (snapshot_id,) in versions.select("snapshot_id").distinct().orderBy("snapshot_id").collect():
-        folder = f"{path}/merged={snapshot_id}"
-        merge_version(history, versions.where(F.col("snapshot_id") == snapshot_id)).coalesce(1).write.mode(
-            "ignore").parquet(folder)
-        history = spark.read.schema(HISTORY_SCHEMA).parquet(folder)
+        folder = merged.get(str(snapshot_id))
+        if folder is None:
+            folder = f"merged={snapshot_id}-{uuid.uuid4().hex}"
+            merge_version(history, versions.where(F.col("snapshot_id") == snapshot_id)).coalesce(1).write.parquet(f"{path}/{folder}")
+        history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{path}/{folder}")
     return history

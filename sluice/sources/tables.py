@@ -32,13 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(partitions)) if partitions else df
 
 
-def stream_parquet(reader: DataStreamReader, path: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
     """Open a Parquet path as a file stream.
 
-    A streaming file source needs a folder; a single file is read through its
-    folder with a file-name filter.
+    A streaming file source needs a folder; a single file, on any storage that Spark reads,
+    is read through its folder with a file-name filter.
     """
-    if path.startswith(("file:", "/")) and os.path.isfile(path.removeprefix("file:")):
-        folder, name = os.path.split(path.removeprefix("file:"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
     return reader.parquet(path)

@@ -65,7 +65,7 @@ class TopicSource:
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         if self.fmt == "parquet":
-            df = stream_parquet(reader, self.path)
+            df = stream_parquet(spark, reader, self.path)
         else:
             df = reader.format(self.fmt).load(self.path)
         return df.select(*RECORD_COLUMNS)

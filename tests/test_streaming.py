@@ -8,9 +8,10 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import brute
-from sluice.operators.history import build_history, merge_version
+from sluice.operators.history import build_history, merge_version, merge_versions
 from sluice.plans import topic
 from sluice.sources.area_map import file_map_loader
 from sluice.sources.sinks import MessageSink
@@ -19,6 +20,7 @@ from sluice.streaming.dedup import drop_resent
 from sluice.streaming.etl import StreamPaths, read_messages, start_etl_stream
 from sluice.streaming.sessions import device_slots, join_slots
 from sluice.streaming.windows import latest_updates, start_update_log
+from sluice.streaming.workdir import new_run_dir
 
 T0 = datetime(2026, 5, 1, tzinfo=timezone.utc)
 TOPIC_SCHEMA = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
@@ -149,3 +151,36 @@ def test_history_merge_equals_full_build(spark, data_dir):
     full = build_history(versions)
     assert Counter(map(tuple, history.collect())) == Counter(map(tuple, full.collect()))
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, full.collect()))
+
+
+def test_history_survives_failed_merges(spark, data_dir):
+    versions = spark.read.parquet(os.path.join(data_dir, "sf0.001", "area_snapshots.parquet"))
+    path = new_run_dir(spark, "history")
+    merge_versions(versions.where("snapshot_id <= 2"), path)
+    half = merge_versions(versions.where("snapshot_id <= 2"), path).limit(3)
+    unfinished = half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{path}/merged=3-half")  # some rows of a merge that failed
+    unfinished.parquet(f"{path}/merged=4")
+    want = Counter(map(tuple, build_history(versions).collect()))
+    for _ in range(2):
+        assert Counter(map(tuple, merge_versions(versions, path).collect())) == want
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streams_read_files_that_only_spark_can_open(spark, data_dir, as_folder):
+    """The tables are reached through a mount that Python's own functions don't know."""
+    mounts, mount = spark._jsc.hadoopConfiguration(), "folder" if as_folder else "file"
+    mounts.set(f"fs.viewfs.mounttable.{mount}.link./odd", f"file://{os.path.realpath(os.path.join(data_dir, 'odd'))}")
+    folder = new_run_dir(spark, "topic")
+    mounts.set(f"fs.viewfs.mounttable.{mount}.link./copy", folder if folder.startswith("file:") else f"file://{folder}")
+    path = f"viewfs://{mount}/odd/topic_messages.parquet"
+    records = spark.read.parquet(path)
+    if as_folder:
+        records.repartition(3).write.parquet(folder)
+        path = f"viewfs://{mount}/copy"
+    out = new_run_dir(spark, "out")
+    stream = TopicSource(path=path).read_stream(spark).select("partition", "offset")
+    query = stream.writeStream.option("path", out).option("checkpointLocation", new_run_dir(spark, "ck"))
+    query.trigger(availableNow=True).start().awaitTermination()
+    found = spark.read.parquet(out)
+    assert found.count() == records.count() == found.distinct().count()
