@@ -23,15 +23,15 @@ from sluice.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled texts to learn from: of each language, and in all.
-TEXTS_PER_LANGUAGE = 300
+TEXTS_PER_LANGUAGE = 100
 TEXTS = 3000
 #: Words of one sequence, and of the stretches that training sequences are spliced from.
 SEQUENCE = 64
 STRETCH = 16
-#: Stretches taken from a text, spread over all of it.
-STRETCHES = 4
+#: Sequences are filled up to the next of these lengths.
+WIDTHS = (4, 16, SEQUENCE)
 TABLE_BITS = 16
-#: Bytes of a word that its n-grams look at.
+#: Bytes that a word may have; longer runs of letters, as in scripts without spaces, are several words.
 REACH = 16
 #: A word is in the lexicon if the training texts have it this often.
 LEXICON_COUNT = 3
@@ -41,11 +41,31 @@ KNOWN_WORDS = 200_000
 UNKNOWN = "und"
 
 
+def words_of(text: str | None) -> list[str]:
+    """All runs of letters in lower case, cut into pieces of at most ``REACH`` bytes."""
+    words = WORD.findall((text or "").lower())
+    short = REACH // 4  # so many characters always fit
+    if not any(len(word) > short for word in words):
+        return words
+    return [piece for word in words for piece in ((word,) if len(word) <= short or len(word.encode()) <= REACH else pieces(word))]
+
+
+def pieces(word: str) -> list[str]:
+    found, start, size = [], 0, 0
+    for i, letter in enumerate(word):
+        width = len(letter.encode())
+        if size + width > REACH:
+            found.append(word[start:i])
+            start, size = i, 0
+        size += width
+    return [*found, word[start:]]
+
+
 def word_features(words: list[str]) -> np.ndarray:
     """Table slots of each word's features; slot 0 stands for none.
 
     The columns are the whole word (its lexicon entry), prefixes and suffixes of one to
-    four bytes, and the 2- and 3-grams of its first ``REACH`` bytes.
+    four bytes, and its 2- and 3-grams.  A word has at most ``REACH`` bytes.
     """
     raw = [w.encode() for w in words]
     n = len(raw)
@@ -138,20 +158,35 @@ class LanguageModel:
             self.known.update(zip(some, range(at, at + len(some)), strict=True))
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
 
+    def word_chances(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Label probabilities of each word; no sequence reaches from one text into another."""
+        parts = -(-counts // SEQUENCE)
+        number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts = np.repeat(np.cumsum(counts) - counts, parts) + number * SEQUENCE
+        lengths = np.minimum(np.repeat(counts, parts) - number * SEQUENCE, SEQUENCE)
+        found, least = np.empty(scores.shape), 0
+        for width in WIDTHS:
+            own = (lengths > least) & (lengths <= width)
+            least = width
+            if own.any():
+                places = np.arange(width)[:, None]
+                inside = places < lengths[own]
+                at = np.where(inside, starts[own] + places, 0)
+                chance, _ = forward_backward(np.where(inside[..., None], scores[at], -np.inf), self.transition)
+                found[at[inside]] = chance[inside]
+        return found
+
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and mean probability of each text; ``und`` and 0 without letters."""
         languages, scores = [], []
         for start, end in portions(len(text or "") for text in texts):
-            words = [WORD.findall((text or "").lower()) for text in texts[start:end]]
+            words = [words_of(text) for text in texts[start:end]]
             counts = np.array([len(w) for w in words])
             flat = list(chain.from_iterable(words))
             sums = np.zeros((len(words), len(self.labels)))
             if flat and self.labels:
-                chance, _ = forward_backward(in_sequences(self.emissions(flat)), self.transition)
-                so_far = np.zeros((len(flat) + 1, len(self.labels)))
-                np.cumsum(chance.transpose(1, 0, 2).reshape(-1, len(self.labels))[: len(flat)], axis=0, out=so_far[1:])
-                ends = np.cumsum(counts)
-                sums = so_far[ends] - so_far[ends - counts]
+                chance = self.word_chances(self.emissions(flat), counts)
+                sums[counts > 0] = np.add.reduceat(chance, (np.cumsum(counts) - counts)[counts > 0], axis=0)
             for n, mean in zip(counts, sums / np.maximum(counts, 1)[:, None], strict=True):
                 languages.append(self.labels[int(mean.argmax())] if n and self.labels else UNKNOWN)
                 scores.append(float(min(1.0, mean.max())) if n and self.labels else 0.0)
@@ -177,8 +212,8 @@ def fit(rows: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
     draw = np.random.default_rng(seed)
     stretches = []
     for text, label in sorted(rows):
-        words = WORD.findall(text.lower())
-        for start in draw.permutation(range(0, len(words), STRETCH))[:STRETCHES]:
+        words = words_of(text)
+        for start in range(0, len(words), STRETCH):
             stretches.append((words[start : start + STRETCH], labels.index(label)))
     if not stretches:
         return LanguageModel([], np.zeros((size, 0)), np.zeros((0, 0)))
@@ -235,7 +270,8 @@ def identify(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id, text and lang; lang is only learned from, and only in rows that
     are not held out.  A null id counts as held out.  A null text or one without letters
-    gets ``und`` and score 0, and so does everything if no row has a language to learn.
+    gets ``und`` and score 0, and so does everything if no row has a language to learn.  Every
+    text is judged whole and by itself, so repeated rows agree; an empty table gives no rows.
     """
     predict = predictor(learn(docs))
     held_out = F.coalesce(id_remainder(F.col("doc_id"), 4) == 2, F.lit(True))

@@ -52,6 +52,32 @@ def test_language_model_labels_words_and_texts():
     assert language_crf.fit([]).predict(["word"]) == (["und"], [0.0])
 
 
+def test_texts_are_judged_whole_and_alone():
+    # One made-up language has no spaces; its letters beyond the first words tell it apart.
+    letters = {"xx": "日本語文字列長短", "yy": "中国汉语简体东西"}
+    texts = {lang: ["".join(random.Random(i).choices(own, k=90)) for i in range(30)] for lang, own in letters.items()}
+    rows = [(made_up(lang, 200, i), lang) for lang in WORDS for i in range(20)]
+    model = language_crf.fit(rows + [(text, lang) for lang, own in texts.items() for text in own[:20]])
+    assert all(model.predict(own[20:])[0] == [lang] * 10 for lang, own in texts.items())
+    mixed = texts["xx"][25][:10] + texts["yy"][25] * 2  # one long run of letters
+    assert model.predict([mixed])[0] == ["yy"]
+    assert "".join(language_crf.words_of(mixed)) == mixed
+
+    many = [made_up(random.Random(i).choice(["aa", "bb"]), 1 + i % 150, i) for i in range(300)] + [mixed, None, "", "aratikota nu"] * 3
+    alone = [model.predict([text]) for text in many]
+    order = random.Random(2).sample(range(len(many)), len(many))
+    languages, scores = model.predict([many[i] for i in order])
+    assert languages == [alone[i][0][0] for i in order]
+    assert scores == pytest.approx([alone[i][1][0] for i in order], abs=1e-5)
+
+
+def test_training_reads_whole_texts():
+    # The only words that tell the made-up languages apart come after 5,000 common ones.
+    common = " ".join(WORDS["aa"] * 1250)
+    model = language_crf.fit([(f"{common} {'zuzo ' * 50}", "pp"), (f"{common} {'qiqe ' * 50}", "qq")])
+    assert model.predict(["zuzo zuzo", "qiqe qiqe"])[0] == ["pp", "qq"]
+
+
 def test_forward_backward_equals_enumeration():
     draw = np.random.default_rng(3)
     emission, transition = draw.normal(size=(4, 1, 2)), draw.normal(size=(2, 2))
