@@ -5,7 +5,7 @@ method it is partitioned vertically, by the words that a suffix begins with:
 
 1. Words are counted, then prefixes of two words.  Only prefixes that are frequent enough
    can begin a phrase, and a suffix is cut where its next two words are not.
-2. Prefixes are put into groups whose suffixes fit a memory budget.  Suffixes that are equal
+2. The prefixes are phrases of two words themselves.  For longer ones they are put into groups whose suffixes fit a memory budget.  Suffixes that are equal
    are counted before they are moved; a prefix over the budget fills several groups.
 3. Every group builds its own subtree, and the totals of the leaves below a node count its
    phrase.
@@ -115,18 +115,31 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_prefixes(docs: DataFrame, frequent_words: Callable[[], np.ndarray]) -> DataFrame:
-    """prefix (a hash of two neighbouring words that are both frequent) and f."""
+    """first, second (the hashes of two neighbouring words that are both frequent) and f."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent_words()
         for lang, codes, words, piece in batches_of_words(batches):
             own = word_hashes(lang, words)
             frequent, hashes = in_map(bits, own)[codes], own[codes]
-            pairs = pair_hashes(hashes)[frequent[:-1] & frequent[1:] & (piece[:-1] == piece[1:])]
-            prefix, n = np.unique(pairs, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"prefix": prefix.view(np.int64), "n": n})
+            places = np.flatnonzero(frequent[:-1] & frequent[1:] & (piece[:-1] == piece[1:]))
+            _, one, n = np.unique(pair_hashes(hashes)[places], return_index=True, return_counts=True)
+            hashes, places = hashes.view(np.int64), places[one]
+            yield pa.RecordBatch.from_pydict({"first": hashes[places], "second": hashes[places + 1], "n": n})
 
-    return docs.mapInArrow(run, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("f"))
+    return docs.mapInArrow(run, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("f"))
+
+
+def with_prefix_hash(prefixes: DataFrame) -> DataFrame:
+    """Add ``prefix``, the hash that ``pair_hashes`` gives two words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = np.stack([batch.column(k).to_numpy(zero_copy_only=False).view(np.uint64) for k in (0, 1)], axis=1)
+            prefix = pair_hashes(pairs.ravel())[::2].view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prefix)], ["first", "second", "f", "prefix"])
+
+    return prefixes.select("first", "second", "f").mapInArrow(run, "first long, second long, f long, prefix long")
 
 
 def prefix_groups(prefixes: DataFrame, budget: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,10 +155,10 @@ def prefix_groups(prefixes: DataFrame, budget: int) -> tuple[np.ndarray, np.ndar
 def truncated_suffixes(
     docs: DataFrame, frequent_prefixes: Callable[[], np.ndarray], groups: tuple[np.ndarray, np.ndarray], most_words: int
 ) -> DataFrame:
-    """Suffixes that begin with a frequent prefix, counted: part, lang, suffix (words joined by a space), n.
+    """Suffixes of three words or more, counted: part, lang, suffix (words joined by a space), n.
 
-    A suffix ends after ``most_words`` words, with its piece, or where two words are no
-    frequent prefix.  ``part`` is the group; it is negative for prefixes that fill several.
+    A suffix begins with frequent prefixes and ends after ``most_words`` words, with its piece,
+    or where two words are no frequent prefix.  ``part`` is the group; it is negative for prefixes that fill several.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +166,7 @@ def truncated_suffixes(
         for lang, codes, words, piece in batches_of_words(batches):
             pairs = pair_hashes(word_hashes(lang, words)[codes])
             goes_on = np.append(in_map(bits, pairs) & (piece[:-1] == piece[1:]), np.zeros(most_words, bool))
-            starts = np.flatnonzero(goes_on)
+            starts = np.flatnonzero(goes_on[:-1] & goes_on[1:])
             columns, more = [codes[starts]], np.ones(len(starts), bool)
             for k in range(1, most_words):
                 more = more & goes_on[starts + k - 1]
@@ -177,7 +190,7 @@ def truncated_suffixes(
 
 
 def subtree_counts(suffixes: pa.Table, least: int) -> pa.Table:
-    """Build the subtree of one group's suffixes: lang, phrase, f of each node of two words or more.
+    """Build the subtree of one group's suffixes: lang, phrase, f of each node of three words or more.
 
     Sorted suffixes lie in the tree's order of leaves, so a node is a stretch of leaves that
     share their first words, and its count is the total of their counts.  Rare nodes are left
@@ -198,7 +211,7 @@ def subtree_counts(suffixes: pa.Table, least: int) -> pa.Table:
     new[:1] = True
     for depth in range(tree.shape[1]):
         new[1:] |= tree[1:, depth] != tree[:-1, depth]
-        if depth < 2:
+        if depth < 3:
             continue
         nodes = np.flatnonzero(new)
         total = np.add.reduceat(n, nodes)
@@ -217,7 +230,8 @@ def count_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST, most_wo
     """
     spark = docs.sparkSession
     word_map = spark.sparkContext.broadcast(bit_map(words.where(F.col("f") >= least), "hash"))
-    prefixes = stored(count_prefixes(docs, lambda: np.frombuffer(word_map.value, np.uint8)).where(F.col("f") >= least), "prefixes")
+    prefixes = count_prefixes(docs, lambda: np.frombuffer(word_map.value, np.uint8)).where(F.col("f") >= least)
+    prefixes = stored(with_prefix_hash(prefixes), "prefixes")
     prefix_map = spark.sparkContext.broadcast(bit_map(prefixes, "prefix"))
     groups = prefix_groups(prefixes, budget)
     suffixes = truncated_suffixes(docs, lambda: np.frombuffer(prefix_map.value, np.uint8), groups, most_words)
@@ -226,7 +240,10 @@ def count_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST, most_wo
         return subtree_counts(group, least)
 
     nodes = suffixes.groupBy("part").applyInArrow(count, "lang string, phrase string, f long")
-    return nodes.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    first, second = (words.select("lang", F.col("hash").alias(name), F.col("word").alias(f"{name}_word")) for name in ("first", "second"))
+    pairs = prefixes.join(first, "first").join(second, ["lang", "second"])
+    pairs = pairs.select("lang", F.concat_ws(" ", "first_word", "second_word").alias("phrase"), "f")
+    return nodes.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least).union(pairs)
 
 
 def collocations(
