@@ -131,7 +131,9 @@ def string_digests(data: np.ndarray, length: int) -> np.ndarray:
     return (sums[length:] - sums[:-length]) * undo[: len(data) - length + 1]
 
 
-def repeated_in_shards(rows: Iterator[tuple[int, int, int, bytes]], length: int) -> Iterator[tuple[int, int, int, int]]:
+def repeated_in_shards(
+    rows: Iterator[tuple[int, int, int, bytes]], length: int, shard_bytes: int = SHARD
+) -> Iterator[tuple[int, int, int, int]]:
     """Which starts of contested texts are repeated: anchor, content, from and to (exclusive).
 
     Rows (anchor, content, starts, text) come sorted by anchor.
@@ -173,7 +175,7 @@ def repeated_in_shards(rows: Iterator[tuple[int, int, int, bytes]], length: int)
 
     size = 0
     for row in rows:
-        if size + len(row[3]) > SHARD and shard:
+        if size + len(row[3]) > shard_bytes and shard:
             yield from search(row[0] if row[0] == shard[-1][0] else None)
             size = 0
         shard.append(row)
@@ -220,7 +222,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(run, "doc long, first long, starts long, anchor long, content long")
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept (binary).
 
     ``docs`` needs doc_id and text; other columns are ignored.  Texts are UTF-8 bytes, null
@@ -246,7 +248,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        found = repeated_in_shards(given, length)
+        found = repeated_in_shards(given, length, shard_bytes)
         while some := list(islice(found, 10_000)):
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*some, strict=True)], ["anchor", "content", "from", "to"])
 

@@ -105,8 +105,7 @@ def test_one_near_copy_of_each_group_stays(spark):
 
 
 @pytest.mark.parametrize("shard", [1 << 20, 1500])
-def test_repeated_passages(docs, rows, monkeypatch, shard):
-    monkeypatch.setattr(repeated_spans, "SHARD", shard)
+def test_repeated_passages(docs, rows, shard):
     texts, n = [(text or "").encode() for _, text, *_ in rows], 100
     seen = Counter(t[i : i + n] for t in texts for i in range(len(t) - n + 1))
     want = Counter()
@@ -117,10 +116,23 @@ def test_repeated_passages(docs, rows, monkeypatch, shard):
                 gone[i : i + n] = b"\1" * n
         spans = len(re.findall(b"\1+", gone))
         want[doc_id, len(text), sum(gone), spans, bytes(b for b, g in zip(text, gone, strict=True) if not g)] += 1
-    found = repeated_spans.remove_repeats(docs, length=n).collect()
+    found = repeated_spans.remove_repeats(docs, length=n, shard_bytes=shard).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == want
 
 
+def test_only_passages_of_full_length_go(spark):
+    # Made-up passages of over 50 words: one just too short in bytes, the others long enough.
+    draw = random.Random(6)
+    passages = {n: "".join(draw.choices("abcde ", k=n)) for n in (399, 400, 700)}
+    rows = []
+    for n, passage in passages.items():
+        for i in (1, 2):
+            before, after = ("".join(draw.choices("fghijk ", k=900)) for _ in range(2))
+            rows.append((10 * n + i, f"{before}{i}{passage}{i}{after}"))
+    found = repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {3991: 0, 3992: 0, 4001: 400, 4002: 400, 7001: 700, 7002: 700}
+
+
 def test_nearest_neighbours(spark):
     draw = np.random.default_rng(2)
     vectors = {i: [float(x) for x in v] for i, v in enumerate(draw.normal(size=(60, 8)).round(1))}
