@@ -56,12 +56,16 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), *[F.sum(s).alias(f"s{i}") for i, s in enumerate(slices)])
 
 
-def landed_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of landed files with identical content under different names."""
-    prints = file_fingerprints(read_table(spark, tables_dir, ENVELOPE_FILES))
-    groups = prints.groupBy("lines", "s0", "s1", "s2", "s3").agg(
+def duplicate_files(lines: DataFrame) -> DataFrame:
+    """Groups of files with identical content: first_file, copies, lines, other_files."""
+    groups = file_fingerprints(lines).groupBy("lines", "s0", "s1", "s2", "s3").agg(
         F.min("file_name").alias("first_file"), F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("file_name")).alias("names"))
     dup = groups.where(F.col("copies") > 1)
     return dup.select("first_file", "copies", "lines",
                       F.filter("names", lambda n: n != F.col("first_file")).alias("other_files"))
+
+
+def landed_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of landed files with identical content under different names."""
+    return duplicate_files(read_table(spark, tables_dir, ENVELOPE_FILES))
