@@ -23,7 +23,9 @@ BLOCK_WORDS = 128
 SHARDS = 256
 #: A source's documents are numbered in this many portions side by side.
 PORTIONS = 1024
+#: Slots are drawn in ranges of this many, by up to SLOT_TASKS tasks.
 SLOTS_A_ROW = 1 << 14
+SLOT_TASKS = 10_000
 PERMUTATION_ROUNDS = 8
 
 
@@ -98,7 +100,10 @@ def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     sized = sized.where("slots > 0")
     rows = sized.withColumn("first", F.explode(F.expr(f"sequence(0L, slots - 1, {SLOTS_A_ROW}L)")))
     last = F.least(F.col("first") + SLOTS_A_ROW, F.col("slots")) - 1
-    slots = rows.repartition("source_no", "first").withColumn("slot", F.explode(F.sequence("first", last)))
+    # A fixed number of partitions: Spark would merge these few small rows into one task.
+    n_ranges = sized.select(F.sum(F.ceil(F.col("slots") / SLOTS_A_ROW))).first()[0] or 1
+    dealt = rows.repartition(min(n_ranges, SLOT_TASKS), "source_no", "first")
+    slots = dealt.withColumn("slot", F.explode(F.sequence("first", last)))
     seed = F.xxhash64("source_no", F.floor(F.col("slot") / F.col("blocks")))
     return slots.select(
         "source_no",
@@ -108,12 +113,10 @@ def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     )
 
 
-def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """One row per document: doc_id, source, size, source_size, target and taken (words in the mix).
+def _fill_slots(docs: DataFrame, block_words: int, shards: int) -> DataFrame:
+    """The pieces of documents in each block, once for each slot that the block fills.
 
-    ``docs`` needs doc_id, text and source; other columns are ignored.  A null text has
-    no words, a null source is a source of its own, repeated rows are separate documents.
-    An empty table gives an empty result.
+    Pieces that the mix leaves out come once, with a null slot; so do documents without words.
     """
     rows = stored(number_words(docs), "numbered-words")
     in_order = Window.partitionBy("source").orderBy("portion")
@@ -121,7 +124,6 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     starts = portions.withColumn("start", F.sum("words").over(in_order) - F.col("words"))
     sizes = portions.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = stored(source_targets(sizes), "source-targets")
-    uses = mix_slots(targets, block_words).groupBy("source_no", "block").agg(F.count("*").alias("uses"))
 
     named = targets.withColumnRenamed("source", "name")
     places = starts.join(named, F.col("source").eqNullSafe(F.col("name"))).select(
@@ -133,12 +135,38 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     blocks = F.expr(f"CASE WHEN size > 0 THEN sequence(begin div {block_words}, (end - 1) div {block_words}) END")
     pieces = placed.withColumn("block", F.explode_outer(blocks))
     from_block = F.col("block") * block_words
-    words = F.least("end", from_block + block_words) - F.greatest("begin", from_block)
+    first = F.greatest("begin", from_block)
+    pieces = pieces.withColumn("first_word", first - F.col("begin")).withColumn(
+        "n_words", F.least("end", from_block + block_words) - first
+    )
+    # Both sides grow with the corpus, so neither may be broadcast.
+    slots = mix_slots(targets, block_words, shards).hint("merge")
+    return pieces.join(slots, ["source_no", "block"], "left")
+
+
+def draw_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
+    """The mix itself: shard, source, slot, block, doc_id, first_word and n_words.
+
+    A shard holds its slots in order; a slot holds the words of one block, which are
+    ``n_words`` words of each of these documents, from word ``first_word`` (from 0) on.
+    Documents are treated as ``mix_documents`` says; an empty table gives an empty mix.
+    """
+    filled = _fill_slots(docs, block_words, shards).where("slot IS NOT NULL")
+    return filled.select("shard", "source", "slot", "block", "doc_id", "first_word", "n_words")
+
+
+def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
+    """One row per document: doc_id, source, size, source_size, target and taken (words in the mix).
+
+    ``docs`` needs doc_id, text and source; other columns are ignored.  A null text has
+    no words, a null source is a source of its own, repeated rows are separate documents.
+    An empty table gives an empty result.
+    """
+    taken = F.sum(F.when(F.col("slot").isNotNull(), F.col("n_words")))
     return (
-        pieces.withColumn("words", words)
-        .join(uses, ["source_no", "block"], "left")
+        _fill_slots(docs, block_words, shards)
         .groupBy("source_no", "portion", "row_no", "doc_id", "source", "size", "source_size", "target")
-        .agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).cast("long").alias("taken"))
+        .agg(F.coalesce(taken, F.lit(0)).cast("long").alias("taken"))
         .select("doc_id", "source", "size", "source_size", "target", "taken")
     )
 
