@@ -1,14 +1,14 @@
 """Exact deduplication of documents by an extendible-hash index on shared files.
 
 Texts are equal when they are identical after each run of white space became one
-space.  Every distinct text gets an index entry under its 64-bit key.  The entries are
-grouped by key *and* text, so keys that collide form a chain whose members are told
-apart by comparing bytes; copies are counted before the shuffle, so a text that a third
-of all rows share is one row for each task by then.
-
-A bucket is the range of keys that start with the same bits.  The directory begins with
-one bucket; it doubles, by looking at one more bit, as long as a bucket holds more than
-``capacity`` entries, and only overfull buckets are split.  One task owns each bucket.
+space.  Each portion of the rows first sends one entry for each of its texts, with its
+number of copies, so a text that a third of all rows share gives a few entries only.
+
+An entry belongs to a bucket by the first bits of its text's 64-bit key.  The directory
+begins with one bucket; it doubles, by looking at one more bit, as long as a bucket holds
+more than ``capacity`` entries, and only overfull buckets are split.  One task owns each
+bucket: it compares the texts byte for byte, joins the entries of equal ones, and chains
+different texts that share a key.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from sluice.sources.tables import read_table
 
 #: White space that isn't one single space already.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-BUCKET_CAPACITY = 1 << 18
+#: Entries in a bucket.  Their texts are sorted in one task, which may spill.
+BUCKET_CAPACITY = 1 << 14
+#: The rows are counted in this many portions before their texts meet in a bucket.
+PORTIONS = 16
 #: Bits of the key that the directory may look at: at most 65,536 slots.
 DIRECTORY_BITS = 16
 
@@ -58,22 +61,20 @@ def build_index(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
     each bucket written by the task that owns it, in key order.
     """
     texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
-    entries = (
-        texts.groupBy(F.xxhash64("text").alias("key"), "text")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+    portion = F.pmod(F.xxhash64("doc_id"), F.lit(PORTIONS))
+    counted = texts.groupBy(F.xxhash64("text").alias("key"), "text", portion.alias("portion")).agg(
+        F.min("doc_id").alias("keep_id"), F.count("*").alias("copies")
     )
-    entries = stored(entries, "text-entries")
+    entries = stored(counted.drop("portion"), "text-entries")
     slots = F.broadcast(bucket_directory(entries, capacity))  # at most 65,536 rows of three numbers
-    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text_sha256"))
-    owned = (
-        entries.withColumn("slot", _slot(F.col("key")))
-        .join(slots, "slot")
-        .repartition("bucket")
-        .withColumn("chain", chain)
-        .select("bucket", "depth", "key", "chain", "text_sha256", "keep_id", "group_size")
+    owned = entries.withColumn("slot", _slot(F.col("key"))).join(slots, "slot").repartition("bucket")
+    # Rows already lie by bucket, so the owner groups them without another shuffle.
+    found = owned.groupBy("bucket", "depth", "key", "text").agg(
+        F.min("keep_id").alias("keep_id"), F.sum("copies").alias("group_size")
     )
-    return stored(owned, "text-index")
+    chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("text_sha256"))
+    index = found.withColumn("text_sha256", F.sha2("text", 256)).drop("text").withColumn("chain", chain)
+    return stored(index.select("bucket", "depth", "key", "chain", "text_sha256", "keep_id", "group_size"), "text-index")
 
 
 def find_copies(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:

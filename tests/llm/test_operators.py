@@ -80,6 +80,35 @@ def test_mix_reaches_targets(docs, rows):
     assert all(abs(taken[s] - targets[s]) <= 16 for s in names)
 
 
+def test_mix_holds_whole_blocks(docs, rows):
+    pieces, slots = source_mix.draw_mix(docs, block_words=8, shards=4).collect(), defaultdict(list)
+    for r in pieces:
+        slots[r.source, r.slot].append(r)
+    blocks = defaultdict(set)
+    for (source, _), parts in slots.items():
+        assert len({(r.shard, r.block) for r in parts}) == 1
+        blocks[source, parts[0].block].add(tuple(sorted((r.doc_id or -1, r.first_word, r.n_words) for r in parts)))
+    assert all(len(same) == 1 for same in blocks.values())  # a block has the same words in each of its slots
+    short = Counter(source for (source, _), same in blocks.items() if sum(n for *_, n in next(iter(same))) != 8)
+    assert max(short.values(), default=0) <= 1  # only a source's last block
+    assert {r.shard for r in pieces} == {0, 1, 2, 3}
+    taken, sizes = Counter(), Counter()
+    for r in pieces:
+        taken[r.doc_id, r.source] += r.n_words
+    for r in source_mix.mix_documents(docs, block_words=8, shards=4).collect():
+        sizes[r.doc_id, r.source] += r.taken
+    assert +sizes == taken
+
+
+def test_a_bucket_owner_finds_copies_and_chains(docs, rows):
+    index = exact_dedup.build_index(docs, capacity=4).collect()
+    texts = Counter(re.sub(r"[\x20\x09-\x0d]+", " ", text or "") for _, text, *_ in rows)
+    assert Counter({r.text_sha256: r.group_size for r in index}) == Counter({hashlib.sha256(t.encode()).hexdigest(): n for t, n in texts.items()})
+    buckets = Counter((r.depth, r.bucket) for r in index)
+    assert len(buckets) > 1 and max(buckets.values()) <= 4 and {r.chain for r in index} == {1}
+    assert all((r.key % (1 << 64)) >> (64 - r.depth) == r.bucket for r in index)
+
+
 def test_near_copies(docs, rows):
     prints = [(doc_id, simhash_anchors.fingerprint(text)) for doc_id, text, *_ in rows]
     group = list(range(len(rows)))
