@@ -28,29 +28,45 @@ def _without_exponents(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: _TOKENS.sub(_plain_number, text), na_action="ignore")
 
 
+def _sorted_json(text: Column | str) -> Column:
+    """JSON text with sorted keys, no white space, and whole numbers without a fraction."""
+
+    def whole(value: Column) -> Column:
+        return F.when(value.contains(".0"), F.regexp_replace(value, _STRING_OR_WHOLE, "$1$2$3")).otherwise(value)
+
+    # Bound as a lambda's variable, the text is parsed once for its three uses.
+    return F.get(F.transform(F.array(F.to_json(F.parse_json(text))), whole), F.lit(0))
+
+
+def _plain_numbers(value: Column | str) -> Column:
+    """JSON text of :func:`_sorted_json` without exponents; texts without any skip Python."""
+    value = F.col(value) if isinstance(value, str) else value
+    odd = F.regexp_like(value, F.lit("[0-9]E-?[0-9]"))
+    return F.coalesce(_without_exponents(F.when(odd, value)), value)
+
+
 def canonical_json(text: Column | str) -> Column:
     """One spelling for equal JSON values: sorted keys, no white space, plain numbers.
 
     Spark's VARIANT sorts the keys and shortens decimals.  What it holds as a double, numbers
-    that were written with an exponent, is written out here; texts without any skip Python.
+    that were written with an exponent, is written out here.
     """
-    value = F.to_json(F.parse_json(text))
-    value = F.regexp_replace(value, _STRING_OR_WHOLE, "$1$2$3")
-    odd = F.regexp_like(value, F.lit("[0-9]E-?[0-9]"))
-    return F.coalesce(_without_exponents(F.when(odd, value)), value)
+    return _plain_numbers(_sorted_json(text))
 
 
 def message_differences(expected: DataFrame, published: DataFrame) -> DataFrame:
     """Each distinct message that the two sides hold a different number of times.
 
     Both have ``value``, a JSON text; messages are equal if they are as parsed JSON.  Returns
-    value (in canonical spelling), expected and published, 0 if a side lacks it.  Messages are
-    counted by digest, so only those that differ are moved.
+    value (in canonical spelling), expected and published, 0 if a side lacks it.  Each side is
+    read once, and texts that are spelled alike are counted first, so that each is parsed once.
     """
-    sides = expected.select("value", F.lit(1).alias("expected")).union(published.select("value", F.lit(0)))
-    sides = sides.select(canonical_json("value").alias("value"), "expected")
-    sides = sides.select("value", "expected", F.unhex(F.sha2("value", 256)).alias("digest"))
-    counts = sides.groupBy("digest").agg(F.sum("expected").alias("expected"), F.sum(1 - F.col("expected")).alias("published"))
-    differ = counts.where("expected <> published")
-    texts = sides.select("value", "digest").join(differ.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
-    return texts.join(differ, "digest").select("value", "expected", "published")
+    sides = expected.select("value", F.lit(True).alias("is_expected")).union(published.select("value", F.lit(False)))
+    spellings = sides.groupBy("value").agg(
+        F.count(F.when(F.col("is_expected"), F.col("value"))).alias("expected"),
+        F.count(F.when(~F.col("is_expected"), F.col("value"))).alias("published"),
+    )
+    # one projection per step, so that the second one finds the parsed text ready
+    messages = spellings.withColumn("value", _sorted_json("value")).withColumn("value", _plain_numbers("value"))
+    counts = messages.groupBy("value").agg(F.sum("expected").alias("expected"), F.sum("published").alias("published"))
+    return counts.where("expected <> published")

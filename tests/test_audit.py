@@ -1,5 +1,7 @@
 """The comparison of published messages, on JSON texts made up for the test."""
 
+from pyspark.sql import functions as F
+
 from sluice.operators.audit import canonical_json, message_differences
 
 
@@ -28,3 +30,22 @@ def test_losses_and_doubles(spark):
     assert found == {('{"a":1}', 2, 1), ('{"b":2}', 1, 2), ('{"c":3}', 1, 0), ('{"e":5}', 0, 1)}
     assert message_differences(expected, expected).count() == 0
     assert message_differences(expected.where("false"), published.where("false")).count() == 0
+
+
+def test_each_side_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def message(number):
+        computed.add(1)
+        return f'{{"n":{number}}}'
+
+    expected = spark.range(40).select(message("id").alias("value"))
+    published = spark.range(1, 40).select(message("id").alias("value"))
+    assert [tuple(r) for r in message_differences(expected, published).collect()] == [('{"n":0}', 1, 0)]
+    assert computed.value == 79
+
+
+def test_messages_without_a_text_are_left_out(spark):
+    table = spark.createDataFrame([(None,), ('{"a":1}',)], "value string")
+    assert [tuple(r) for r in message_differences(table, table.where("false")).collect()] == [('{"a":1}', 1, 0)]
