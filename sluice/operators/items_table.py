@@ -21,7 +21,7 @@ from sluice.operators.recode import recode
 from sluice.operators.typed import typed_columns
 from sluice.operators.validate import ENVELOPE, ITEMS, VALID, keep_where, parse_envelopes
 from sluice.sources.parted import PartedTable
-from sluice.sources.tables import spread
+from sluice.sources.tables import spread_evenly
 
 ITEM_COLUMNS = (
     "message_id bigint, item_index int, partition int, offset bigint, record_time timestamp, type string, sku string, "
@@ -41,7 +41,7 @@ def aside_table(spark: SparkSession, path: str) -> PartedTable:
 
 def _with_ids(records: DataFrame) -> DataFrame:
     """Parsed records with message_id and no_items; an envelope without items gets an empty one."""
-    parsed = parse_envelopes(spread(records)).withColumn("message_id", integer_value(F.col(ENVELOPE)["id"]))
+    parsed = parse_envelopes(spread_evenly(records)).withColumn("message_id", integer_value(F.col(ENVELOPE)["id"]))
     aside = F.col(VALID) & F.col("message_id").isNull()
     raw = [F.when(aside, F.col(name)).alias(name) for name in ("key", "value")]
     no_items = F.coalesce(F.size(ITEMS) == 0, F.lit(False))

@@ -7,6 +7,7 @@ from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from sluice.operators import backfill, items_table
@@ -72,6 +73,13 @@ def test_later_envelopes_replace_earlier_ones_whole(spark):
     assert seen == [[3], [3], [], []]
 
 
+def test_a_day_that_lies_in_one_file_is_parsed_by_all_cores(spark, odd):
+    records = common.topic(spark, odd[0]).coalesce(1)
+    parsed = items_table._with_ids(records).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parsed) >= spark.sparkContext.defaultParallelism
+    assert max(r["count"] for r in parsed) <= 2 * min(r["count"] for r in parsed)
+
+
 def test_published_messages_follow_a_new_map(spark, odd):
     tables, records, snapshots = odd
     indexes, taken = versions_by_id(snapshots), {r["taken_at"]: r["snapshot_id"] for r in snapshots}
