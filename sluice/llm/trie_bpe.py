@@ -4,6 +4,8 @@ How a word splits into tokens follows from its prefixes: of the tokens that may
 prefix, just one fits behind the last token of what is left (the two stay apart when
 encoded together).  So each node of a trie of words needs only its last token, and words
 that share a prefix share the work on it.  Sorted words are the trie in depth-first order.
+Only nodes where a token may end are visited.  Arrow finds the distinct words of many texts
+and puts their ids together again.
 
 Results equal those of the ``tokenizers`` library for byte-level vocabularies that split
 text by the usual pattern (letters, numbers, others, each with a space before it).
@@ -15,6 +17,7 @@ import hashlib
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -27,9 +30,19 @@ from sluice.llm.shared import portions
 from sluice.sources.tables import read_table
 
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SPACES = re.compile(r"\s\s")
-#: Words and pieces whose encodings a worker keeps at hand; with more, it starts afresh.
-KNOWN = 400_000
+#: A word begins at each space, except for one between other white space, or between that and the end.
+BEGIN = re.compile(r"(?= )(?:(?<!\s)|(?= \S))")
+WHITE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
+#: Parts words in texts that don't contain it.
+MARK = "\0"
+#: Words whose encodings a worker keeps at hand; with more, it starts afresh.
+KNOWN = 800_000
+#: Bytes of text that are encoded at once: the more, the fewer words are looked up again.
+PORTION = 4_000_000
+#: Bytes at the end of a prefix by which its tokens are found.
+TAIL = 4
+#: Long words are walked in steps of so many bytes, which bounds the recursion.
+STEP = 200
 #: A rank above all merges.
 NEVER = 1 << 40
 
@@ -44,6 +57,21 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class TokenLengths(dict):
+    """For the last ``TAIL`` bytes of a prefix (all, if it has fewer), lengths of tokens that may end it."""
+
+    def __init__(self, tokens: Iterable[bytes]) -> None:
+        self.tokens, self.longer = tokens, defaultdict(set)
+        for token in tokens:
+            if len(token) > TAIL:
+                self.longer[token[-TAIL:]].add(len(token))
+
+    def __missing__(self, tail: bytes) -> list[int]:
+        found = {n for n in range(1, len(tail) + 1) if tail[-n:] in self.tokens} | self.longer.get(tail, set())
+        self[tail] = lengths = sorted(found, reverse=True)
+        return lengths
+
+
 class TrieEncoder:
     """Encodes texts to token ids, written in decimal and joined by commas."""
 
@@ -51,23 +79,19 @@ class TrieEncoder:
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         model, letters = described["model"], byte_characters()
-        self.ids = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if all(c in letters for c in token)}
+        self.ids = {bytes(letters[c] for c in token): str(i) for token, i in model["vocab"].items() if all(c in letters for c in token)}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {tuple(bytes(letters[c] for c in side) for side in pair): rank for rank, pair in enumerate(pairs)}
         self.halves = {left + right: (left, right) for left, right in self.ranks}
-        ends: dict[bytes, set[int]] = {}
-        for token in self.ids:
-            for tail in {token[-n:] for n in (1, 2, 3)}:
-                ends.setdefault(tail, set()).add(len(token))
-        short = {tail: {len(t) for n in (1, 2) if (t := tail[-n:]) in self.ids} for tail in ends}
-        #: For the last bytes of a prefix (three, if it has them), lengths of tokens that may end it.
-        self.lengths = {tail: sorted(found | short[tail], reverse=True) for tail, found in ends.items()}
+        self.lengths = TokenLengths(self.ids)
         self.special = {t["content"]: str(t["id"]) for t in described["added_tokens"]}
-        self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.bytes_of = {str(i): token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        special = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
+        self.special_pattern = re.compile(f"({special})") if special else None
+        #: Texts in which a word may begin elsewhere than at each space.
+        self.uneven = "|".join(filter(None, [rf"\x00|{WHITE} (?:{WHITE}|\z)", special]))
+        self.bytes_of = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.apart: dict[tuple[bytes, bytes], bool] = {}
-        self.pieces: dict[str, str] = {}
-        self.words: dict[str, str] = {}
+        self.words = {"": ""} | self.special
 
     def stay_apart(self, left: bytes, right: bytes) -> bool:
         """Whether two tokens, encoded together, come out as they are.
@@ -96,74 +120,77 @@ class TrieEncoder:
     def walk(self, pieces: Iterable[str]) -> Iterator[tuple[str, str]]:
         """Encode distinct pieces in depth-first order of their trie."""
         ids, apart, lengths = self.ids, self.apart, self.lengths
-        last: list[bytes] = [b""]  # the last token of each prefix of the current word
-        before = b""
-        for word, piece in sorted((p.encode(), p) for p in pieces):
+        word, last = b"", [b""]  # the last token of each prefix of the word, empty until it is asked for
+
+        def find_last(end: int) -> bytes:
+            token = b""
+            for length in lengths[word[max(0, end - TAIL) : end]]:
+                if length > end or (token := word[end - length : end]) not in ids:
+                    continue
+                if length == end:
+                    break
+                pair = (last[end - length] or find_last(end - length), token)
+                fits = apart.get(pair)
+                if fits is None:
+                    fits = apart[pair] = self.stay_apart(*pair)
+                if fits:
+                    break
+            last[end] = token
+            return token
+
+        for following in sorted(piece.encode() for piece in pieces):
             shared = 0
-            for a, b in zip(before, word, strict=False):
+            for a, b in zip(word, following, strict=False):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                for length in lengths.get(word[max(0, end - 3) : end]) or lengths.get(word[end - 2 : end]) or (1,):
-                    if length > end or (token := word[end - length : end]) not in ids:
-                        continue
-                    if length < end:
-                        pair = (last[end - length], token)
-                        fits = apart.get(pair)
-                        if fits is None:
-                            fits = apart[pair] = self.stay_apart(*pair)
-                        if not fits:
-                            continue
-                    last.append(token)
-                    break
-            tokens, end = [], len(word)
+            word, end = following, len(following)
+            last[shared + 1 :] = [b""] * (end - shared)
+            for step in range(STEP, end, STEP):
+                last[step] or find_last(step)
+            tokens = []
             while end:
-                tokens.append(str(ids[last[end]]))
-                end -= len(last[end])
-            yield piece, ",".join(reversed(tokens))
-            before = word
-        if len(apart) > KNOWN:
-            apart.clear()
-
-    def _learn_pieces(self, pieces: set[str]) -> None:
-        new = pieces - self.pieces.keys()
-        if len(self.pieces) + len(new) > KNOWN:
-            self.pieces, new = {}, pieces
-        self.pieces.update(self.walk(new))
-
-    def _split(self, text: str) -> tuple[str, list[str]]:
-        """The text up to its first space, and each following word, without the space before it."""
-        first, *rest = text.split(" ")
-        return first, rest
+                token = last[end] or find_last(end)
+                tokens.append(ids[token])
+                end -= len(token)
+            yield word.decode(), ",".join(reversed(tokens))
+        for found in (apart, lengths):
+            if len(found) > KNOWN:
+                found.clear()
+
+    def _learn_words(self, words: list[str]) -> None:
+        new = [w for w in words if w not in self.words]
+        if len(self.words) + len(new) > KNOWN:
+            self.words = {"": ""} | self.special
+            new = [w for w in words if w not in self.words]
+        cut = [PIECE.findall(w) for w in new]
+        known = dict(self.walk({p for found in cut for p in found}))
+        self.words.update((w, ",".join([known[p] for p in found])) for w, found in zip(new, cut, strict=True))
+
+    def _encode_words(self, texts: pa.ListArray) -> pa.Array:
+        """The ids of texts that are given as lists of words."""
+        words = texts.values.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn_words(distinct)
+        coded = pa.array(map(self.words.__getitem__, distinct), pa.large_string(), size=len(distinct))
+        joined = pc.binary_join(pa.ListArray.from_arrays(texts.offsets, coded.take(words.indices)), pa.scalar(",", pa.large_string()))
+        return pc.utf8_ltrim(joined, ",")  # a text's first word may be empty
+
+    def _split(self, text: str) -> list[str]:
+        """The words of any text, each with the space before it; special tokens are words."""
+        parts = self.special_pattern.split(text) if self.special_pattern else [text]
+        return [w for part in parts for w in ([part] if part in self.special else BEGIN.split(part)) if w]
 
     def encode_batch(self, texts: list[str | None]) -> list[str]:
         """The ids of each text; an empty string for one without tokens."""
-        plain: list[tuple[int, str]] = []  # stretches between special tokens, with their text's place
-        out: list[list[str]] = [[] for _ in texts]
-        for i, text in enumerate(texts):
-            for part in self.special_pattern.split(text or "") if self.special_pattern else [text or ""]:
-                plain.append((i, part))
-        # A space between two other characters always begins a piece: words can be looked up whole.
-        split = [(part, None, None) if SPACES.search(part) else ("", *self._split(part)) for _, part in plain]
-        words = {w for _, _, rest in split if rest for w in rest}
-        new = words - self.words.keys()
-        if len(self.words) + len(new) > KNOWN:
-            self.words, new = {}, words
-        cut = {w: PIECE.findall(" " + w) for w in new}
-        odd = [PIECE.findall(whole or first or "") for whole, first, _ in split]
-        self._learn_pieces({p for found in (*cut.values(), *odd) for p in found})
-        known = self.pieces
-        self.words.update((w, ",".join([known[p] for p in found])) for w, found in cut.items())
-        lookup = self.words.__getitem__
-        for (i, part), (_, _, rest), found in zip(plain, split, odd, strict=True):
-            if part in self.special:
-                out[i].append(self.special[part])
-            elif part:
-                out[i] += [known[p] for p in found]
-                out[i] += map(lookup, rest or ())
-        return [",".join(ids) for ids in out]
+        given = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        uneven = pc.match_substring_regex(given, self.uneven)
+        marked = pc.replace_substring(pc.if_else(uneven, "", given), " ", MARK + " ")
+        coded = self._encode_words(pc.split_pattern(marked, MARK))
+        if pc.any(uneven).as_py():
+            lists = pa.array(map(self._split, given.filter(uneven).to_pylist()), pa.list_(pa.large_string()))
+            coded = pc.replace_with_mask(coded, uneven, self._encode_words(lists))
+        return coded.to_pylist()
 
     def decode(self, ids: str) -> str:
         """The text of comma-joined ids."""
@@ -189,7 +216,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
         coder = encoder(vocabulary)
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text")
-            for start, end in portions(pc.binary_length(texts).to_pylist()):
+            for start, end in portions(pc.binary_length(texts).to_pylist(), PORTION):
                 coded = coder.encode_batch(texts[start:end].to_pylist())
                 columns = [
                     ids[start:end],

@@ -2,12 +2,13 @@
 
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sluice.llm import language_crf, quality_svm
+from sluice.llm import language_crf, quality_svm, trie_bpe
 from sluice.llm.token_store import WordEncoder
 from sluice.llm.trie_bpe import TrieEncoder
 
@@ -36,6 +37,25 @@ def test_trie_encoder_equals_the_library(name):
         assert own.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_trie_encoder_cuts_words_where_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    own, library = TrieEncoder(path), Tokenizer.from_file(path)
+    draw = random.Random(3)
+    parts = [" ", " ", "\n", "\t", "\0", "\x1c", "\x85", "\u3000", "the", "Ing", "'s", "1", "!", "日本", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(3000)] + ["日本" * 400]
+    for text, ids in zip(texts, own.encode_batch(texts), strict=True):
+        assert ids == ",".join(map(str, library.encode(text, add_special_tokens=False).ids)), repr(text)
+
+
+def test_trie_encoder_cuts_repeated_words_once(monkeypatch):
+    cut, pattern = [], trie_bpe.PIECE
+    monkeypatch.setattr(trie_bpe, "PIECE", SimpleNamespace(findall=lambda text: cut.append(text) or pattern.findall(text)))
+    # Made-up texts of many paragraphs, but with few different words.
+    texts = ["\n\n".join(made_up("aa", 50, 5 * i + j) for j in range(5)) for i in range(100)]
+    TrieEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode_batch(texts)
+    assert sum(map(len, cut)) < 1000
+
+
 def test_word_encoder_equals_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     own, library = WordEncoder(path), Tokenizer.from_file(path)
