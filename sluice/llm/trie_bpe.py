@@ -35,10 +35,10 @@ BEGIN = re.compile(r"(?= )(?:(?<!\s)|(?= \S))")
 WHITE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
 #: Parts words in texts that don't contain it.
 MARK = "\0"
-#: Words whose encodings a worker keeps at hand; with more, it starts afresh.
-KNOWN = 800_000
-#: Bytes of text that are encoded at once: the more, the fewer words are looked up again.
-PORTION = 4_000_000
+#: Words whose encodings a worker keeps at hand; with more, it keeps those of the latest texts.
+KNOWN = 250_000
+#: Bytes of text that are encoded at once: with more, words are looked up less often, but take more memory.
+PORTION = 2_000_000
 #: Bytes at the end of a prefix by which its tokens are found.
 TAIL = 4
 #: Long words are walked in steps of so many bytes, which bounds the recursion.
@@ -83,6 +83,7 @@ class TrieEncoder:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {tuple(bytes(letters[c] for c in side) for side in pair): rank for rank, pair in enumerate(pairs)}
         self.halves = {left + right: (left, right) for left, right in self.ranks}
+        self.tokens = {token: token for token in self.ids}  # keeps one object for each token
         self.lengths = TokenLengths(self.ids)
         self.special = {t["content"]: str(t["id"]) for t in described["added_tokens"]}
         special = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
@@ -91,7 +92,7 @@ class TrieEncoder:
         self.uneven = "|".join(filter(None, [rf"\x00|{WHITE} (?:{WHITE}|\z)", special]))
         self.bytes_of = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.apart: dict[tuple[bytes, bytes], bool] = {}
-        self.words = {"": ""} | self.special
+        self.words = dict(self.special)
 
     def stay_apart(self, left: bytes, right: bytes) -> bool:
         """Whether two tokens, encoded together, come out as they are.
@@ -119,13 +120,12 @@ class TrieEncoder:
 
     def walk(self, pieces: Iterable[str]) -> Iterator[tuple[str, str]]:
         """Encode distinct pieces in depth-first order of their trie."""
-        ids, apart, lengths = self.ids, self.apart, self.lengths
+        ids, known, apart, lengths = self.ids, self.tokens, self.apart, self.lengths
         word, last = b"", [b""]  # the last token of each prefix of the word, empty until it is asked for
 
         def find_last(end: int) -> bytes:
-            token = b""
             for length in lengths[word[max(0, end - TAIL) : end]]:
-                if length > end or (token := word[end - length : end]) not in ids:
+                if length > end or not (token := known.get(word[end - length : end])):
                     continue
                 if length == end:
                     break
@@ -161,8 +161,7 @@ class TrieEncoder:
     def _learn_words(self, words: list[str]) -> None:
         new = [w for w in words if w not in self.words]
         if len(self.words) + len(new) > KNOWN:
-            self.words = {"": ""} | self.special
-            new = [w for w in words if w not in self.words]
+            self.words = self.special | {w: self.words[w] for w in words if w in self.words}
         cut = [PIECE.findall(w) for w in new]
         known = dict(self.walk({p for found in cut for p in found}))
         self.words.update((w, ",".join([known[p] for p in found])) for w, found in zip(new, cut, strict=True))
