@@ -23,10 +23,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +48,16 @@ END = 1
 DICTIONARY_TEXTS = 1000
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
-#: Words and pieces whose ids a worker keeps at hand; with more, it starts afresh.
-KNOWN = 400_000
-#: Words whose lower case and pieces are the same with Python's own functions: printable
-#: ASCII and precomposed Latin letters, but not the dotted capital I.
-PLAIN = re.compile("[!-~À-įı-ɏ]+")
-PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+#: Words whose ids a worker keeps at hand; with more, it keeps those of the latest texts.
+KNOWN = 600_000
+#: Letters and signs that Python, Arrow and the tokenizer treat alike, whatever stands beside
+#: them: printable ASCII, precomposed Latin letters but not the dotted capital I, Cyrillic,
+#: kana, Chinese characters and common punctuation.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏЀ-џぁ-ゖァ-ヺー一-鿿"
+SIGNS = "!-@\\[-`{-~¡-©«-±´¶-¸»¿×÷‐-‧、-〄〈-】"
+LETTERS_ONLY = re.compile(f"[{LETTERS}]+")
+#: What makes a text unusual: other characters, or what may begin a special token.
+UNUSUAL = rf"<\||[^{LETTERS}{SIGNS} \n\r\t]"
 PACK_SCHEMA = pa.schema(
     {
         "part": pa.int32(),
@@ -70,47 +74,49 @@ PACK_SCHEMA = pa.schema(
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, looking repeated words up.
+    """Encodes texts with a tokenizer that drops white space and case, looking repeated words up.
 
-    Such a tokenizer treats words one by one.  Unusual words and those that may hold a
-    special token go through the whole tokenizer, others straight to its model.
+    Such a tokenizer treats words one by one.  Arrow finds the distinct words of many texts
+    and puts their ids together again.  Unless a text is unusual, its case is dropped and signs
+    are parted from the letters before them first, which leaves fewer distinct words.  Words of
+    plain letters go straight to the tokenizer's model, others through all of it.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.code = {2: "H", 4: "I"}[self.width]
         self.letters = str.maketrans({chr(b): c for c, b in byte_characters().items()})
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return b"".join([i.to_bytes(self.width, "little") for i in ids])
-
-    def _piece(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
-        if found is None:
-            if len(self.pieces) >= KNOWN:
-                self.pieces.clear()
-            letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-            found = self.pieces[piece] = self._packed([token.id for token in self.model.tokenize(letters)])
-        return found
 
     def _word(self, word: str) -> bytes:
-        if "<|" not in word and PLAIN.fullmatch(word):
-            return b"".join(map(self._piece, PIECE.findall(word.lower())))
-        return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if LETTERS_ONLY.fullmatch(word):
+            lower = word.lower()
+            letters = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
+    def _learn_words(self, words: list[str]) -> None:
+        new = [w for w in words if w not in self.words]
+        if len(self.words) + len(new) > KNOWN:
+            self.words = {w: self.words[w] for w in words if w in self.words}
+        self.words.update(zip(new, map(self._word, new), strict=True))
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian integers."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        words = set(chain.from_iterable(split))
-        new = words - self.words.keys()
-        if len(self.words) + len(new) > KNOWN:
-            self.words, new = {}, words
-        self.words.update((word, self._word(word)) for word in new)
-        lookup = self.words.__getitem__
-        return [b"".join(map(lookup, own)) for own in split]
+        given = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        parted = pc.replace_substring_regex(pc.utf8_lower(given), r"(\pL)([^\pL\s])", r"\1 \2")
+        ready = pc.if_else(pc.match_substring_regex(given, UNUSUAL), given, parted)
+        split = pc.split_pattern(pc.replace_substring(ready, "\n", " "), " ")
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn_words(distinct)
+        ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary(), size=len(distinct))
+        joined = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(joined, pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 @cache

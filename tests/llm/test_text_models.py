@@ -63,6 +63,24 @@ def test_word_encoder_equals_the_library():
         assert np.frombuffer(ids, "<u2").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_word_encoder_treats_characters_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own, library = WordEncoder(path), Tokenizer.from_file(path)
+    texts = [f"A{chr(c)}B1 {chr(c)}'S" for c in range(1, 0x3100)]
+    for text, ids in zip(texts, own.encode_batch(texts), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_word_encoder_encodes_words_once_whatever_their_case_and_signs(monkeypatch):
+    encoded, encode = [], WordEncoder._word
+    monkeypatch.setattr(WordEncoder, "_word", lambda self, word: encoded.append(word) or encode(self, word))
+    own = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts of four words, each written in nine ways.
+    texts = [" ".join(form(w) + sign for form in (str.lower, str.upper, str.title) for sign in ("", ",", ".")) for w in WORDS["aa"]]
+    own.encode_batch(texts + texts)
+    assert sorted(encoded) == sorted([*WORDS["aa"], ",", "."])
+
+
 def test_language_model_labels_words_and_texts():
     model = language_crf.fit([(made_up(lang, 60, i), lang) for lang in WORDS for i in range(20)])
     texts = [made_up("aa", 30, 99), made_up("bb", 30, 99), made_up("aa", 40, 5) + " " + made_up("bb", 10, 5), None, "12 !"]
